@@ -181,6 +181,15 @@ def workload_messages(runs: DataFrame, seed: int = 7) -> DataFrame:
     return ids.select("run_id", "id", msg["key"].alias("key"), msg["value"].alias("value"))
 
 
+def job_generate(spark: SparkSession, tables_dir: str, seed: int = 7) -> DataFrame:
+    """Every run's published messages (run_id, id, key, value).
+
+    The live producer (``lagscope.streaming.generate``) publishes the same
+    rows at each run's rate; this is their batch form for checking a run.
+    """
+    return workload_messages(bench_runs(spark, tables_dir), seed)
+
+
 def relay_missing(spark: SparkSession, tables_dir: str, pipeline: str = "lake_append") -> DataFrame:
     """Source messages of runs measured through ``pipeline`` whose key never
     reached the relay table."""

@@ -1,0 +1,128 @@
+"""Custom stateful stream operators (``applyInPandasWithState``).
+
+Both keep one small state row per key in Spark's checkpointed state store,
+so they remember what they emitted across micro-batches and restarts.  A
+group's rows reach the function as a stream of Arrow batches, so a key with
+millions of rows in one micro-batch is folded chunk by chunk.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from lagscope.functions.columns import key_text, latency_ms
+
+_FIRST = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("key", T.BinaryType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("ts_us", T.LongType()),
+    ]
+)
+_EMITTED = T.StructType([T.StructField("emitted", T.BooleanType())])
+
+
+def _first_arrival():
+    """The per-key function, built here so it is shipped to the Python
+    workers by value."""
+    order = ["ts_us", "partition", "offset"]
+
+    def first(group_key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            for _ in pdfs:
+                pass
+            return
+        best = None
+        for pdf in pdfs:
+            if len(pdf) == 0:
+                continue
+            top = pdf.sort_values(order).iloc[:1]
+            best = top if best is None else pd.concat([best, top]).sort_values(order).iloc[:1]
+        if best is not None:
+            state.update((True,))
+            yield best[["topic", "key", "partition", "offset", "ts_us"]]
+
+    return first
+
+
+def first_arrivals(sink: DataFrame) -> DataFrame:
+    """First arrival of each (topic, key) of a topic stream: the row with the
+    earliest timestamp (then lowest partition, then offset) among those in
+    the micro-batch where the key first appears; never emitted twice."""
+    rows = sink.where(F.col("key").isNotNull()).select(
+        "topic", "key", "partition", "offset", F.unix_micros("timestamp").alias("ts_us")
+    )
+    out = rows.groupBy("topic", "key").applyInPandasWithState(
+        _first_arrival(), _FIRST, _EMITTED, "append", GroupStateTimeout.NoTimeout
+    )
+    return out.select(
+        "topic", key_text("key").alias("key"), "partition", "offset", F.timestamp_micros("ts_us").alias("timestamp")
+    )
+
+
+_PAIR = T.StructType(
+    [
+        T.StructField("key", T.BinaryType()),
+        T.StructField("src_us", T.LongType()),
+        T.StructField("snk_us", T.LongType()),
+    ]
+)
+_FIRSTS = T.StructType(
+    [
+        T.StructField("src_us", T.LongType()),
+        T.StructField("snk_us", T.LongType()),
+        T.StructField("emitted", T.BooleanType()),
+    ]
+)
+
+
+def _first_delivery():
+    """The per-key function, built here so it is shipped to the Python
+    workers by value."""
+
+    def first(group_key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        src, snk, emitted = state.get if state.exists else (None, None, False)
+        if emitted:
+            for _ in pdfs:
+                pass
+            return
+        for pdf in pdfs:
+            s = pdf.loc[pdf["is_source"], "ts_us"]
+            k = pdf.loc[~pdf["is_source"], "ts_us"]
+            if len(s):
+                src = int(s.min()) if src is None else min(src, int(s.min()))
+            if len(k):
+                snk = int(k.min()) if snk is None else min(snk, int(k.min()))
+        done = src is not None and snk is not None
+        state.update((src, snk, done))
+        if done:
+            yield pd.DataFrame({"key": [group_key[0]], "src_us": [src], "snk_us": [snk]})
+
+    return first
+
+
+def first_delivery_stream(source: DataFrame, sink: DataFrame) -> DataFrame:
+    """Per key: first source write against first sink arrival, emitted once,
+    as soon as both ends have been seen."""
+    rows = source.select("key", F.lit(True).alias("is_source"), F.unix_micros("timestamp").alias("ts_us")).unionByName(
+        sink.select("key", F.lit(False).alias("is_source"), F.unix_micros("timestamp").alias("ts_us"))
+    )
+    out = rows.where(F.col("key").isNotNull()).groupBy("key").applyInPandasWithState(
+        _first_delivery(), _PAIR, _FIRSTS, "append", GroupStateTimeout.NoTimeout
+    )
+    first_src = F.timestamp_micros("src_us")
+    first_snk = F.timestamp_micros("snk_us")
+    return out.select(
+        key_text("key").alias("key"),
+        first_src.alias("first_source_ts"),
+        first_snk.alias("first_sink_ts"),
+        latency_ms(first_src, first_snk).alias("latency"),
+    )
