@@ -8,16 +8,20 @@ per distinct key.
 
 Error bound: in a partition, subtracting the (counters + 1)-th largest count d
 from every kept count loses at most d <= n_p / (counters + 1) of any key.
+The merged summary holds at most ``counters`` rows per partition and group,
+so the per-group totals are a window over a bounded table.
 Adding the total D of those subtractions back gives an estimate between the
 true count and the true count plus D <= rows / (counters + 1).
 """
 
 from __future__ import annotations
 
+import heapq
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,22 +37,32 @@ _SUMMARY = T.StructType(
 
 def _summaries(counters: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = []
+        counts: Counter = Counter()
+        totals: Counter = Counter()
         for pdf in batches:
-            if len(pdf):
-                parts.append(pdf.groupby(["g", "key"], dropna=False, sort=False).size().rename("n"))
-        if not parts:
-            return
-        counts = pd.concat(parts).groupby(level=[0, 1], dropna=False, sort=False).sum().reset_index()
-        out = []
-        for g, grp in counts.groupby("g", sort=False, dropna=False):
-            total = int(grp["n"].sum())
-            keyed = grp[grp["key"].notna()].sort_values("n", ascending=False)
-            floor = int(keyed["n"].iloc[counters]) if len(keyed) > counters else 0
-            kept = keyed[keyed["n"] > floor]
-            out.append(pd.DataFrame({"g": g, "key": kept["key"], "kind": "c", "n": kept["n"] - floor}))
-            out.append(pd.DataFrame({"g": [g, g], "key": [None, None], "kind": ["d", "t"], "n": [floor, total]}))
-        yield pd.concat(out, ignore_index=True)
+            totals.update(pdf["g"].value_counts(dropna=False).to_dict())
+            keyed = pdf[pdf["key"].notna()]
+            counts.update(zip(keyed["g"], keyed["key"]))
+        by_group: dict = defaultdict(list)
+        for (g, key), n in counts.items():
+            by_group[g].append((n, key))
+        groups, keys, kinds, ns = [], [], [], []
+        for g, total in totals.items():
+            items = by_group.get(g, [])
+            top = heapq.nlargest(counters + 1, items, key=lambda item: item[0])
+            floor = top[counters][0] if len(top) > counters else 0
+            for n, key in top:
+                if n > floor:
+                    groups.append(g)
+                    keys.append(key)
+                    kinds.append("c")
+                    ns.append(n - floor)
+            groups += [g, g]
+            keys += [None, None]
+            kinds += ["d", "t"]
+            ns += [floor, int(total)]
+        if groups:
+            yield pd.DataFrame({"g": groups, "key": keys, "kind": kinds, "n": ns})
 
     return summarize
 
@@ -64,12 +78,14 @@ def heavy_hitters(rows: DataFrame, group_cols: list[str], min_share: float = 0.0
     sep = "\u0000"
     packed = rows.select(F.concat_ws(sep, *[F.col(c) for c in group_cols]).alias("g"), F.col("key"))
     summary = packed.mapInPandas(_summaries(counters), _SUMMARY)
-    per_group = summary.groupBy("g").agg(
-        F.sum(F.when(F.col("kind") == "t", F.col("n"))).alias("_total"),
-        F.sum(F.when(F.col("kind") == "d", F.col("n"))).alias("_slack"),
+    merged = summary.groupBy("g", "kind", "key").agg(F.sum("n").alias("n"))
+    per_group = Window.partitionBy("g")
+    est = (
+        merged.withColumn("_total", F.sum(F.when(F.col("kind") == "t", F.col("n"))).over(per_group))
+        .withColumn("_slack", F.coalesce(F.sum(F.when(F.col("kind") == "d", F.col("n"))).over(per_group), F.lit(0)))
+        .where(F.col("kind") == "c")
+        .withColumn("est_rows", F.col("n") + F.col("_slack"))
     )
-    per_key = summary.where(F.col("kind") == "c").groupBy("g", "key").agg(F.sum("n").alias("_est"))
-    est = per_key.join(per_group, "g").withColumn("est_rows", F.col("_est") + F.col("_slack"))
     hits = est.where(F.col("est_rows") >= F.lit(min_share) * F.col("_total"))
     parts = F.split(F.col("g"), sep)
     return hits.select(*[parts[i].alias(c) for i, c in enumerate(group_cols)], "key", "est_rows")

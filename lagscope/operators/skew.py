@@ -28,12 +28,15 @@ class SkewPolicy:
     partitions: number of join partitions a key's rows are measured against;
         None reads ``spark.sql.shuffle.partitions``.  A key holding share s of
         a side is split into ceil(s * partitions) salts on that side.
+    min_split_rows: a salt never covers fewer rows than this; a side too
+        small for any key to fill two such splits is not sampled at all.
     sample_rows: rows sampled per side to estimate key shares.
     seed: sampling seed.
     """
 
     hot_share: float = 0.002
     partitions: int | None = None
+    min_split_rows: int = 1_000_000
     sample_rows: int = 2_000_000
     seed: int = 17
 
@@ -55,7 +58,9 @@ def find_hot_keys(df: DataFrame, key: str, policy: SkewPolicy) -> dict[bytes, in
     """
     spark = df.sparkSession
     total = df.count()
-    if total == 0:
+    parts = _partitions(spark, policy)
+    split_rows = max(total / parts, policy.min_split_rows, 1)
+    if total < 2 * split_rows:
         return {}
     fraction = min(1.0, policy.sample_rows / total)
     keys = df.select(key).where(F.col(key).isNotNull())
@@ -70,10 +75,9 @@ def find_hot_keys(df: DataFrame, key: str, policy: SkewPolicy) -> dict[bytes, in
         .limit(policy.max_keys())
         .collect()
     )
-    parts = _partitions(spark, policy)
     out: dict[bytes, int] = {}
     for row in rows:
-        splits = int(math.ceil(row["count"] / sampled * parts))
+        splits = int(math.ceil(row["count"] / fraction / split_rows))
         if splits > 1:
             out[bytes(row[key])] = min(splits, parts)
     return out
