@@ -10,8 +10,9 @@ batch generator, so a stream and a batch of one run hold the same messages.
 from __future__ import annotations
 
 import time
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagscope.operators import workload as W
@@ -19,7 +20,11 @@ from lagscope.sources.topics import write_topic_stream
 
 
 def workload_stream(spark: SparkSession, run: dict, seed: int = 7) -> DataFrame:
-    """(run_id, id, key, value) messages of one run as a stream."""
+    """(run_id, id, key, value) messages of one run as a stream.
+
+    Also carries the topic record positions a broker would assign: the
+    producer partition is id mod partitions and the offset counts that
+    partition's messages, so the stream can go straight to a file sink."""
     rate = (
         spark.readStream.format("rate")
         .option("rowsPerSecond", int(run["rows_per_second"]))
@@ -32,8 +37,42 @@ def workload_stream(spark: SparkSession, run: dict, seed: int = 7) -> DataFrame:
     c1 = W.code1(seed, run_id, row_id, F.lit(int(run["code1_min"])), F.lit(int(run["code1_max"])))
     c2 = W.code2(seed, run_id, row_id, values, F.lit(float(run["null_fraction"])))
     msg = W.encode_message(F.lit(run.get("key_prefix")).cast("string"), row_id, c1, c2)
+    parts = F.lit(max(int(run["partitions"]), 1)).cast("long")
     return rate.where(row_id < F.lit(int(run["rows"]))).select(
-        run_id.alias("run_id"), row_id.alias("id"), msg["key"].alias("key"), msg["value"].alias("value")
+        run_id.alias("run_id"),
+        row_id.alias("id"),
+        msg["key"].alias("key"),
+        msg["value"].alias("value"),
+        F.pmod(row_id, parts).cast("int").alias("partition"),
+        F.call_function("div", row_id, parts).alias("offset"),
+    )
+
+
+def topic_records(workload: DataFrame, topic: str | Column) -> DataFrame:
+    """Producer messages in the topic record schema, stamped with the write
+    time of their micro-batch."""
+    return workload.select(
+        F.col("key").cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        (F.lit(topic) if isinstance(topic, str) else topic).alias("topic"),
+        "partition",
+        "offset",
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+
+
+def producer_writer(spark: SparkSession, runs: list[dict], checkpoint: str, topic_path: str, seed: int = 7):
+    """One streaming query publishing every run to its source topic (a file
+    folder with the topic record schema).  Each run is its own rate source,
+    so each keeps its rate; the file sink commits every batch exactly once."""
+    streams = [topic_records(workload_stream(spark, run, seed), str(run["source_topic"])) for run in runs]
+    union = reduce(DataFrame.unionByName, streams)
+    return (
+        union.writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .option("path", topic_path)
     )
 
 
@@ -50,8 +89,11 @@ def publish_run(
 ) -> None:
     """Publish one run to its source topic for its configured seconds, then
     stop this run's query (and only it)."""
-    messages = workload_stream(spark, run, seed).select("key", "value", F.lit(run["source_topic"]).alias("topic"))
-    writer = write_topic_stream(messages, checkpoint, path=topic_path, fmt=fmt, options=options)
+    if fmt == "kafka":
+        messages = workload_stream(spark, run, seed).select("key", "value", F.lit(run["source_topic"]).alias("topic"))
+        writer = write_topic_stream(messages, checkpoint, fmt=fmt, options=options)
+    else:
+        writer = producer_writer(spark, [run], checkpoint, topic_path, seed)
     if trigger:
         writer = writer.trigger(**trigger)
     query = writer.start()
