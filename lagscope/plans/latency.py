@@ -25,7 +25,8 @@ def latency_report(pairs: DataFrame, percentiles=(0.5, 0.99)) -> DataFrame:
     """One row holding [p50, p99] in ms, exact and interpolated; null with no pair."""
     stats = latency_stats(pairs, (), percentiles, with_mean=False)
     cols = [c for c in stats.columns if c.startswith("p") and c.endswith("_ms")]
-    return stats.select(F.array(*[F.col(c) for c in cols]).alias("p50_p99_ms"))
+    report = F.when(F.col("pairs") > 0, F.array(*[F.col(c) for c in cols]))
+    return stats.select(report.alias("p50_p99_ms"))
 
 
 def job_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -163,9 +163,11 @@ def test_generator_stream_publishes_run(spark):
     run = dict(run_id=9, source_topic="lt.in.test", key_prefix="g-", rows=40, rows_per_second=20, partitions=2,
                seconds=4, code1_min=1, code1_max=3, code2_values=["on", "off"], null_fraction=0.5)
     publish_run(spark, run, f"{base}/cp", topic_path=f"{base}/topic", seconds=4, trigger={"processingTime": "1 second"})
-    got = read_topic(spark, file_topic_files(f"{base}/topic"))
+    got = read_topic(spark, f"{base}/topic")
     rows = got.select(F.col("key").cast("string").alias("k"), F.col("value").cast("string").alias("v")).collect()
     assert rows and all(r.k.startswith("g-") for r in rows)
     ids = [int(r.k[2:]) for r in rows]
     assert len(ids) == len(set(ids)) and max(ids) < 40
     assert all(r.v.split("-")[0] in {"1", "2", "3"} for r in rows)
+    positions = got.select("partition", "offset").distinct().count()
+    assert positions == got.count() and {r.partition for r in got.select("partition").collect()} <= {0, 1}
