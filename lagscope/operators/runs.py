@@ -30,37 +30,44 @@ def run_intervals(runs: DataFrame) -> DataFrame:
     ).where(F.col("_end").isNull() | (F.col("_end") > F.col("_start")))
 
 
-def attribute(
-    rows: DataFrame,
-    runs: DataFrame,
-    *,
-    horizon_us: int | None = None,
-    bucket_micros: int = MICROS_PER_DAY,
-) -> DataFrame:
+# The open-ended runs are broadcast without a size estimate: a topic has at
+# most one run without an end (its last run, if never stopped), so the table
+# holds at most one row per topic.
+
+
+def _bucket(us, width: int):
+    return F.call_function("div", us - F.pmod(us, F.lit(width)), F.lit(width))
+
+
+def attribute(rows: DataFrame, runs: DataFrame, *, bucket_micros: int = MICROS_PER_DAY) -> DataFrame:
     """Add ``run_id`` (null when no run owns the row) to every row of ``rows``.
 
-    ``rows`` needs ``topic`` and ``timestamp``.  Intervals that never end are
-    listed up to ``horizon_us``, the latest timestamp of ``rows`` in
-    microseconds, computed here when not given.
+    ``rows`` needs ``topic`` and ``timestamp``.  Intervals that end are
+    listed under every day they touch and joined on (topic, day).  A run
+    that never ends is the last of its topic, so there is at most one per
+    topic; those few are joined on topic alone.  The rows are read once and
+    never shuffled by topic.
     """
-    if horizon_us is None:
-        horizon_us = rows.agg(F.max(F.unix_micros("timestamp"))).first()[0]
     iv = run_intervals(runs)
-    start_us = F.unix_micros("_start")
-    end_us = F.unix_micros("_end")
-    if horizon_us is not None:
-        end_us = F.coalesce(end_us, F.lit(int(horizon_us) + 1))
-    first = F.call_function("div", start_us - F.pmod(start_us, F.lit(bucket_micros)), F.lit(bucket_micros))
-    last_us = end_us - 1
-    last = F.call_function("div", last_us - F.pmod(last_us, F.lit(bucket_micros)), F.lit(bucket_micros))
-    listed = iv.where(end_us.isNotNull() & (end_us > start_us)).select("*", F.explode(F.sequence(first, last)).alias("_bucket"))
-    ts_us = F.unix_micros("timestamp")
-    keyed = rows.withColumn("_bucket", F.call_function("div", ts_us - F.pmod(ts_us, F.lit(bucket_micros)), F.lit(bucket_micros)))
-    cond = (
+    start_us, end_us = F.unix_micros("_start"), F.unix_micros("_end")
+    listed = iv.where(F.col("_end").isNotNull()).select(
+        "run_id",
+        "_run_topic",
+        "_start",
+        "_end",
+        F.explode(F.sequence(_bucket(start_us, bucket_micros), _bucket(end_us - 1, bucket_micros))).alias("_bucket"),
+    )
+    open_ended = iv.where(F.col("_end").isNull()).select(
+        F.col("run_id").alias("_open_run"), F.col("_run_topic").alias("_open_topic"), F.col("_start").alias("_open_start")
+    )
+    keyed = rows.withColumn("_bucket", _bucket(F.unix_micros("timestamp"), bucket_micros))
+    closed_cond = (
         (keyed["topic"] == listed["_run_topic"])
         & (keyed["_bucket"] == listed["_bucket"])
         & (keyed["timestamp"] >= listed["_start"])
-        & (listed["_end"].isNull() | (keyed["timestamp"] < listed["_end"]))
+        & (keyed["timestamp"] < listed["_end"])
     )
-    joined = keyed.join(listed, cond, "left")
-    return joined.select(*[keyed[c] for c in rows.columns], listed["run_id"])
+    step = keyed.join(listed, closed_cond, "left").select(*[keyed[c] for c in rows.columns], listed["run_id"])
+    open_cond = (F.col("topic") == F.col("_open_topic")) & (F.col("timestamp") >= F.col("_open_start"))
+    joined = step.join(F.broadcast(open_ended), open_cond, "left")
+    return joined.select(*rows.columns, F.coalesce(F.col("run_id"), F.col("_open_run")).alias("run_id"))

@@ -34,6 +34,50 @@ def job_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latency_report(topic_pairs(spark, tables_dir))
 
 
+def latency_percentiles(spark: SparkSession, tables_dir: str, percentiles=(0.5, 0.99)) -> DataFrame:
+    """Exact interpolated percentiles over all pairs, one column per
+    percentile (``p50_ms``, ``p99_ms`` by default), plus the pair count."""
+    stats = latency_stats(topic_pairs(spark, tables_dir), (), percentiles, with_mean=False)
+    return stats
+
+
+# The batch report in Spark SQL.  ``{source}`` and ``{sink}`` are the two
+# topics' observations (timestamp, key text), passed as DataFrame parameters.
+LATENCY_REPORT_SPARK_SQL = """
+WITH latency_table AS (
+  SELECT source.key AS key,
+         (unix_micros(sink.timestamp) - unix_micros(source.timestamp)) div 1000 AS latency
+  FROM {source} AS source JOIN {sink} AS sink ON source.key = sink.key
+),
+counted AS (SELECT latency, count(*) AS n FROM latency_table GROUP BY latency)
+SELECT CASE WHEN sum(n) > 0 THEN percentile(latency, array(0.5, 0.99), n) END AS p50_p99_ms
+FROM counted
+"""
+
+
+def observations(topic: DataFrame) -> DataFrame:
+    """A topic's messages as observations: transport timestamp and key text;
+    the payload is dropped."""
+    return topic.select(F.to_timestamp("timestamp").alias("timestamp"), key_text("key").alias("key"))
+
+
+def latency_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The batch report written as Spark SQL over named observations and
+    latencies; the plan is the same one the DataFrame API builds."""
+    return spark.sql(
+        LATENCY_REPORT_SPARK_SQL,
+        source=observations(source_topic(spark, tables_dir)),
+        sink=observations(sink_topic(spark, tables_dir)),
+    )
+
+
+def observe_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations of both topics, tagged with their side."""
+    src = observations(source_topic(spark, tables_dir)).select(F.lit("source").alias("side"), "*")
+    snk = observations(sink_topic(spark, tables_dir)).select(F.lit("sink").alias("side"), "*")
+    return src.unionByName(snk)
+
+
 def latency_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, extremes, mean and exact p50/p90/p99/p99.9 over all pairs."""
     stats = latency_stats(

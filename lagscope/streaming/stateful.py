@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,6 @@ _EMITTED = T.StructType([T.StructField("emitted", T.BooleanType())])
 def _first_arrival():
     """The per-key function, built here so it is shipped to the Python
     workers by value."""
-    order = ["ts_us", "partition", "offset"]
 
     def first(group_key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         if state.exists:
@@ -44,11 +44,16 @@ def _first_arrival():
         for pdf in pdfs:
             if len(pdf) == 0:
                 continue
-            top = pdf.sort_values(order).iloc[:1]
-            best = top if best is None else pd.concat([best, top]).sort_values(order).iloc[:1]
+            ts, part, off = pdf["ts_us"].to_numpy(), pdf["partition"].to_numpy(), pdf["offset"].to_numpy()
+            i = np.lexsort((off, part, ts))[0]
+            cand = (int(ts[i]), int(part[i]), int(off[i]))
+            if best is None or cand < best:
+                best = cand
         if best is not None:
             state.update((True,))
-            yield best[["topic", "key", "partition", "offset", "ts_us"]]
+            yield pd.DataFrame(
+                {"topic": [group_key[0]], "key": [group_key[1]], "partition": [best[1]], "offset": [best[2]], "ts_us": [best[0]]}
+            )
 
     return first
 
@@ -95,12 +100,14 @@ def _first_delivery():
                 pass
             return
         for pdf in pdfs:
-            s = pdf.loc[pdf["is_source"], "ts_us"]
-            k = pdf.loc[~pdf["is_source"], "ts_us"]
-            if len(s):
-                src = int(s.min()) if src is None else min(src, int(s.min()))
-            if len(k):
-                snk = int(k.min()) if snk is None else min(snk, int(k.min()))
+            ts = pdf["ts_us"].to_numpy()
+            is_src = pdf["is_source"].to_numpy(dtype=bool)
+            if is_src.any():
+                m = int(ts[is_src].min())
+                src = m if src is None else min(src, m)
+            if (~is_src).any():
+                m = int(ts[~is_src].min())
+                snk = m if snk is None else min(snk, m)
         done = src is not None and snk is not None
         state.update((src, snk, done))
         if done:
