@@ -23,10 +23,13 @@ def _chunk(offset: str, width: int):
 
 
 def prior_max_timestamp(
-    rows: DataFrame, part_cols: list[str], chunk: int = DEFAULT_CHUNK
+    rows: DataFrame, part_cols: list[str], chunk: int = DEFAULT_CHUNK, with_repeats: bool = False
 ) -> DataFrame:
     """Add ``prior_max``: the latest timestamp among rows of the same
-    partition with a strictly lower offset (null if none)."""
+    partition with a strictly lower offset (null if none).  With
+    ``with_repeats``, also ``repeat``: whether the row repeats the offset of
+    the row before it (every copy of a position but one), read from the same
+    ordered pass."""
     rows = rows.withColumn("_chunk", _chunk("offset", chunk))
     keys = part_cols + ["_chunk"]
     carry = (
@@ -40,12 +43,14 @@ def prior_max_timestamp(
         )
         .drop("_chunk_max")
     )
-    inside = Window.partitionBy(*keys).orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
-    return (
-        rows.join(carry, keys, "left")
-        .withColumn("prior_max", F.greatest(F.col("_carry"), F.max("timestamp").over(inside)))
-        .drop("_chunk", "_carry")
+    ordered = Window.partitionBy(*keys).orderBy("offset")
+    inside = ordered.rangeBetween(Window.unboundedPreceding, -1)
+    scanned = rows.join(carry, keys, "left").withColumn(
+        "prior_max", F.greatest(F.col("_carry"), F.max("timestamp").over(inside))
     )
+    if with_repeats:
+        scanned = scanned.withColumn("repeat", F.coalesce(F.lag("offset").over(ordered) == F.col("offset"), F.lit(False)))
+    return scanned.drop("_chunk", "_carry")
 
 
 def late_rows(rows: DataFrame, part_cols: list[str], chunk: int = DEFAULT_CHUNK) -> DataFrame:
@@ -87,17 +92,16 @@ def envelope_validation(rows: DataFrame, group_cols: list[str], chunk: int = DEF
     """Per group: rows, null keys, tombstones, keys that are not UTF-8, late
     rows and repeated (partition, offset) positions."""
     part_cols = group_cols + ["partition"]
-    scanned = prior_max_timestamp(rows, part_cols, chunk)
+    scanned = prior_max_timestamp(rows, part_cols, chunk, with_repeats=True)
     key = F.col("key")
-    counts = scanned.groupBy(*group_cols).agg(
+    return scanned.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(key.isNull(), 1)).alias("null_keys"),
         F.count(F.when(F.col("value").isNull(), 1)).alias("null_values"),
         F.count(F.when(key.isNotNull() & ~F.is_valid_utf8(key), 1)).alias("bad_utf8_keys"),
         F.count(F.when(F.col("timestamp") < F.col("prior_max"), 1)).alias("late_rows"),
-        F.count_distinct("partition", "offset").alias("_positions"),
+        F.count(F.when(F.col("repeat"), 1)).alias("repeated_offsets"),
     )
-    return counts.withColumn("repeated_offsets", F.col("rows") - F.col("_positions")).drop("_positions")
 
 
 def payload_sizes(rows: DataFrame, group_cols: list[str], large_bytes: int = 1024) -> DataFrame:

@@ -30,6 +30,8 @@ class SkewPolicy:
         a side is split into ceil(s * partitions) salts on that side.
     min_split_rows: a salt never covers fewer rows than this; a side too
         small for any key to fill two such splits is not sampled at all.
+    min_split_bytes: a side whose estimated size (from the optimizer's
+        statistics, no job run) is under two such splits is not even counted.
     sample_rows: rows sampled per side to estimate key shares.
     seed: sampling seed.
     """
@@ -37,6 +39,7 @@ class SkewPolicy:
     hot_share: float = 0.002
     partitions: int | None = None
     min_split_rows: int = 1_000_000
+    min_split_bytes: int = 64 << 20
     sample_rows: int = 2_000_000
     seed: int = 17
 
@@ -50,6 +53,15 @@ def _partitions(spark: SparkSession, policy: SkewPolicy) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def _estimated_bytes(df: DataFrame) -> float:
+    """The optimizer's size estimate of ``df`` (file sizes scaled to the
+    columns read); computed from the plan without running a job."""
+    try:
+        return float(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    except Exception:
+        return float("inf")
+
+
 def find_hot_keys(df: DataFrame, key: str, policy: SkewPolicy) -> dict[bytes, int]:
     """Keys of ``df`` worth splitting, mapped to their number of salts.
 
@@ -57,6 +69,8 @@ def find_hot_keys(df: DataFrame, key: str, policy: SkewPolicy) -> dict[bytes, in
     most ``policy.max_keys()`` entries.
     """
     spark = df.sparkSession
+    if _estimated_bytes(df) < 2 * policy.min_split_bytes:
+        return {}
     total = df.count()
     parts = _partitions(spark, policy)
     split_rows = max(total / parts, policy.min_split_rows, 1)

@@ -119,3 +119,20 @@ def test_heavy_hitter_bounds(spark):
     for key, est in got.items():
         true = 3000 if key == b"hot" else 10
         assert true >= 0.005 * total and true <= est <= true + total / 51
+
+
+def test_envelope_validation_counts(spark):
+    # Keys and payloads made up for the test: a copy, a tombstone, a null key
+    # and a key that is not UTF-8, spread over offset chunks.
+    rows = [
+        ("a", "1", "t", 0, 0, 100),
+        ("a", "1", "t", 0, 0, 100),
+        (None, "1", "t", 0, 1, 50),
+        ("b", None, "t", 0, 5, 300),
+        (b"\xff\xfe", "1", "t", 0, 9, 200),
+        ("c", "1", "t", 1, 9, 10),
+        ("c", "1", "t", 1, 9, 10),
+        ("c", "1", "t", 1, 9, 10),
+    ]
+    got = envelopes.envelope_validation(topic_rows(spark, rows), ["topic"], chunk=4).collect()[0]
+    assert (got.rows, got.null_keys, got.null_values, got.bad_utf8_keys, got.late_rows, got.repeated_offsets) == (8, 1, 1, 1, 2, 3)

@@ -58,7 +58,7 @@ def test_salted_join_equals_brute_force(spark):
         key = "hot" if i % 5 == 0 else ("both" if i % 7 == 0 else f"k{rng.randrange(400)}")
         snk.append((key, "1", "out", i % 3, i, rng.randrange(10**9)))
     src.append(("both", "1", "in", 0, 99999, 5))
-    policy = SkewPolicy(hot_share=0.01, partitions=64, min_split_rows=1)
+    policy = SkewPolicy(hot_share=0.01, partitions=64, min_split_rows=1, min_split_bytes=0)
     got = match_pairs(topic_rows(spark, src), topic_rows(spark, snk), skew=policy)
     assert "_salt_left" in "".join(str(x) for x in got._jdf.queryExecution().analyzed().toString())
     expect = sorted(
@@ -83,3 +83,15 @@ def test_pairs_plan_has_no_python_or_cartesian(spark, sf0001):
     assert "Python" not in plan and "Cartesian" not in plan and "BroadcastNestedLoop" not in plan
     scan = latency_by_sink_topic(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "value" not in scan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_salted_join_on_tables_equals_plain_join(spark, sf001):
+    from lagscope.plans.tables import sink_topic, source_topic
+
+    src, snk = source_topic(spark, sf001), sink_topic(spark, sf001)
+    forced = SkewPolicy(hot_share=0.001, partitions=200, min_split_rows=1, min_split_bytes=0)
+    salted = match_pairs(src, snk, skew=forced)
+    plain = match_pairs(src, snk, skew=None)
+    assert "_salt_left" in salted._jdf.queryExecution().analyzed().toString()
+    assert salted.count() == plain.count()
+    assert salted.exceptAll(plain).count() == 0
