@@ -49,7 +49,9 @@ def workload_ids(runs: DataFrame, chunk_rows: int = 100_000) -> DataFrame:
 
     Ids are laid out in chunks of ``chunk_rows``; chunks are spread over the
     cluster before they are expanded, so a run of any size is generated by
-    many tasks.
+    many tasks.  The spread names its partition count: the chunk table is
+    tiny, and adaptive execution would otherwise merge it into one task that
+    then expands every id.
     """
     chunks = runs.where(F.col("rows") > 0).select(
         "*",
@@ -57,7 +59,8 @@ def workload_ids(runs: DataFrame, chunk_rows: int = 100_000) -> DataFrame:
             F.sequence(F.lit(0).cast("long"), F.greatest(F.ceil(F.col("rows") / F.lit(chunk_rows)) - 1, F.lit(-1)).cast("long"))
         ).alias("_chunk"),
     )
-    spread = chunks.repartition("run_id", "_chunk")
+    tasks = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    spread = chunks.repartition(tasks, "run_id", "_chunk")
     lo = F.col("_chunk") * F.lit(chunk_rows)
     hi = F.least(lo + F.lit(chunk_rows), F.col("rows")) - 1
     return spread.select("*", F.explode(F.sequence(lo, hi)).alias("id")).drop("_chunk")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lagscope.plans.samples import average_over_time
 from lagscope.plans.tables import table

@@ -9,7 +9,6 @@ batch generator, so a stream and a batch of one run hold the same messages.
 
 from __future__ import annotations
 
-import time
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -104,4 +103,3 @@ def publish_run(
     finally:
         if query.isActive:
             query.stop()
-        time.sleep(0)

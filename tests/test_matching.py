@@ -5,7 +5,6 @@ import random
 
 import pytest
 
-from pyspark.sql import functions as F
 
 from lagscope.operators.latency import latency_stats, magnitude_bucket
 from lagscope.operators.matching import match_pairs

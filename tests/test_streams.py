@@ -1,7 +1,6 @@
 """Streaming jobs: stream equals batch, late data across restarts, state and
 idempotent sinks."""
 
-import os
 import tempfile
 
 from pyspark.sql import functions as F
