@@ -170,3 +170,27 @@ def test_generator_stream_publishes_run(spark):
     assert all(r.v.split("-")[0] in {"1", "2", "3"} for r in rows)
     positions = got.select("partition", "offset").distinct().count()
     assert positions == got.count() and {r.partition for r in got.select("partition").collect()} <= {0, 1}
+
+
+def _stream_rows(spark, df, base):
+    _run(df, base)
+    return spark.read.schema(df.schema).parquet(f"{base}/out")
+
+
+def test_watermarked_streams_emit_only_final_rows(spark, sf0001):
+    """What a watermarked stream emits before the replay ends is already
+    final: every emitted row equals its batch twin's row."""
+    src_files, snk_files = f"{sf0001}/source_topic*.parquet", f"{sf0001}/sink_topic*.parquet"
+    src_b = read_topic(spark, f"{sf0001}/source_topic.parquet")
+    snk_b = read_topic(spark, f"{sf0001}/sink_topic.parquet")
+    cases = [
+        (lambda s, k: live.throughput(s, k, 10), live.throughput(src_b, snk_b)),
+        (lambda s, k: live.sessions_stream(s, 5, 10), live.sessions_batch(src_b, 5)),
+        (lambda s, k: live.undelivered(s, k, 60, 10), live.undelivered_batch(src_b, snk_b, 60)),
+    ]
+    for build, twin in cases:
+        s = read_topic_stream(spark, src_files)
+        k = read_topic_stream(spark, snk_files)
+        emitted = _stream_rows(spark, build(s, k), tempfile.mkdtemp(prefix="lagscope-live-"))
+        assert emitted.count() > 0
+        assert emitted.exceptAll(twin.select(*emitted.columns)).count() == 0
