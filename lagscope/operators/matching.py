@@ -58,6 +58,7 @@ def match_pairs(
     source_extra: list[str] | None = None,
     sink_extra: list[str] | None = None,
     skew: SkewPolicy | None = DEFAULT_SKEW,
+    hot_keys: dict[bytes, tuple[int, int]] | None = None,
 ) -> DataFrame:
     """Every (source, sink) pair of messages with equal keys.
 
@@ -70,20 +71,30 @@ def match_pairs(
     cannot pin a whole side's rows to one task.  Pass ``skew=None`` to join
     without that step.  Unused columns are pruned by the optimizer before
     the shuffle, so aggregates over the pairs move only what they read.
+
+    Streams cannot be sampled.  ``hot_keys`` names known hot keys with their
+    (source, sink) salt counts, for example from the ``hot_keys`` job run over
+    history; the stream join then spreads each one over that many state
+    partitions.  The counts must stay the same across restarts of a query.
     """
     src = _side(source, "source", with_values, source_extra or [])
     snk = _side(sink, "sink", with_values, sink_extra or [])
     keys = ["_k"]
-    if skew is not None and not (source.isStreaming or sink.isStreaming):
+    hot_src: dict[bytes, int] = {}
+    hot_snk: dict[bytes, int] = {}
+    if hot_keys:
+        hot_src = {k: int(v[0]) for k, v in hot_keys.items()}
+        hot_snk = {k: int(v[1]) for k, v in hot_keys.items()}
+    elif skew is not None and not (source.isStreaming or sink.isStreaming):
         hot_src = find_hot_keys(src, "_k", skew)
         hot_snk = find_hot_keys(snk, "_k", skew)
-        if hot_src or hot_snk:
-            hot = hot_key_frame(source.sparkSession, hot_src, hot_snk)
-            src_id = [F.col("source_topic"), F.col("source_partition"), F.col("source_offset")]
-            snk_id = [F.col("sink_topic"), F.col("sink_partition"), F.col("sink_offset")]
-            src = salted(src, "_k", hot, "left", "right", src_id)
-            snk = salted(snk, "_k", hot, "right", "left", snk_id)
-            keys = ["_k", "_salt_left", "_salt_right"]
+    if hot_src or hot_snk:
+        hot = hot_key_frame(source.sparkSession, hot_src, hot_snk)
+        src_id = [F.col("source_topic"), F.col("source_partition"), F.col("source_offset")]
+        snk_id = [F.col("sink_topic"), F.col("sink_partition"), F.col("sink_offset")]
+        src = salted(src, "_k", hot, "left", "right", src_id)
+        snk = salted(snk, "_k", hot, "right", "left", snk_id)
+        keys = ["_k", "_salt_left", "_salt_right"]
     pairs = src.join(snk, keys, "inner")
     out = [key_text("_k").alias("key")] + [c for c in PAIR_COLUMNS[1:-1]]
     out.append(latency_ms("source_ts", "sink_ts").alias("latency"))

@@ -194,3 +194,21 @@ def test_watermarked_streams_emit_only_final_rows(spark, sf0001):
         emitted = _stream_rows(spark, build(s, k), tempfile.mkdtemp(prefix="lagscope-live-"))
         assert emitted.count() > 0
         assert emitted.exceptAll(twin.select(*emitted.columns)).count() == 0
+
+
+def test_stream_match_with_salted_hot_key_equals_batch(spark):
+    feed = Feed(spark)
+    out = tempfile.mkdtemp(prefix="lagscope-out-")
+    hot = {b"h": (4, 2)}
+    for step in range(3):
+        src = [("h", "1", "in", p, step * 100 + i, T0 + i * SEC) for p in range(3) for i in range(6)]
+        src.append((f"k{step}", "1", "in", 0, 900 + step, T0))
+        snk = [("h", "1", "out", 0, step * 10 + i, T0 + (i + 1) * SEC) for i in range(3)]
+        snk.append((f"k{step}", "1", "out", 1, 900 + step, T0 + SEC))
+        feed.add(src, snk)
+        s, k = feed.streams()
+        _run(live.match_stream(s, k, hot_keys=hot), out)
+    streamed = spark.read.parquet(f"{out}/out").select("key", "source_offset", "source_partition", "sink_offset", "latency")
+    batch = match_pairs(*feed.snapshots(), skew=None).select(*streamed.columns)
+    assert streamed.count() == batch.count() == 3 * 18 * 3 * 3 + 3
+    assert streamed.exceptAll(batch).count() == 0
