@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lagscope.functions.columns import MICROS_PER_HOUR
+from lagscope.functions.columns import MICROS_PER_HOUR, floor_time
 from lagscope.operators.latency import hour_of
 
 
@@ -37,43 +37,49 @@ def anomalous_hours(hourly: DataFrame, sigmas: float = 3.0) -> DataFrame:
     )
 
 
-def level_shifts(hourly: DataFrame, span_hours: int = 6, min_sigmas: float = 3.0) -> DataFrame:
-    """Hours where a topic's latency level shifts.
+def bucket_means(pairs: DataFrame, width_micros: int) -> DataFrame:
+    """(sink_topic, window_start, pairs, mean_ms) per bucket of sink arrival."""
+    per_bucket = pairs.withColumn("window_start", floor_time("sink_ts", width_micros))
+    return per_bucket.groupBy("sink_topic", "window_start").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        (F.sum(F.col("latency").cast("decimal(38,0)")).cast("double") / F.count(F.lit(1))).alias("mean_ms"),
+    )
+
 
-    For each hour, compares the mean latency of the ``span_hours`` hours with
-    pairs before it against the ``span_hours`` from it on (pair-weighted).  An
-    hour is a change point when the difference exceeds ``min_sigmas`` times
-    the pooled hour-to-hour standard deviation and is the largest within its
-    span, so one shift is reported once.
+def level_shifts(series: DataFrame, span: int = 6, min_z: float = 4.0, floor_ms: float = 1.0) -> DataFrame:
+    """Points of a topic's latency series where its level shifts.
+
+    For each point, the ``span`` points before it and the ``span`` points
+    from it on (points with pairs, in time order) are compared: the shift is
+    the difference of their pair-weighted means and its standard error comes
+    from the spread of the point means inside each side (at least
+    ``floor_ms``).  A point is a change point when the shift exceeds
+    ``min_z`` standard errors and is the strongest within ``span`` points,
+    so one shift is reported once.
     """
     order = Window.partitionBy("sink_topic").orderBy("window_start")
-    before = order.rowsBetween(-span_hours, -1)
-    after = order.rowsBetween(0, span_hours - 1)
+    before = order.rowsBetween(-span, -1)
+    after = order.rowsBetween(0, span - 1)
     weighted = F.col("mean_ms") * F.col("pairs")
+    se = F.greatest(
+        F.sqrt(F.col("var_before") / F.lit(span) + F.col("var_after") / F.lit(span)), F.lit(float(floor_ms))
+    )
     scored = (
-        hourly.withColumn("before_ms", F.sum(weighted).over(before) / F.sum("pairs").over(before))
+        series.withColumn("before_ms", F.sum(weighted).over(before) / F.sum("pairs").over(before))
         .withColumn("after_ms", F.sum(weighted).over(after) / F.sum("pairs").over(after))
+        .withColumn("var_before", F.var_pop("mean_ms").over(before))
+        .withColumn("var_after", F.var_pop("mean_ms").over(after))
         .withColumn("n_before", F.count(F.lit(1)).over(before))
         .withColumn("n_after", F.count(F.lit(1)).over(after))
-        .withColumn("spread", F.stddev_pop("mean_ms").over(Window.partitionBy("sink_topic")))
+        .where((F.col("n_before") == span) & (F.col("n_after") == span))
         .withColumn("shift_ms", F.col("after_ms") - F.col("before_ms"))
-        .where((F.col("n_before") == span_hours) & (F.col("n_after") == span_hours))
+        .withColumn("z", F.col("shift_ms") / se)
     )
-    local = order.rowsBetween(-span_hours, span_hours)
+    local = order.rowsBetween(-span, span)
     return (
-        scored.withColumn("strongest", F.max(F.abs("shift_ms")).over(local))
-        .where(
-            (F.abs("shift_ms") > F.lit(min_sigmas) * F.col("spread"))
-            & (F.abs("shift_ms") == F.col("strongest"))
-        )
-        .select(
-            "sink_topic",
-            F.col("window_start").alias("change_at"),
-            "before_ms",
-            "after_ms",
-            "shift_ms",
-            (F.abs("shift_ms") / F.col("spread")).alias("sigmas"),
-        )
+        scored.withColumn("strongest", F.max(F.abs("z")).over(local))
+        .where((F.abs("z") > F.lit(min_z)) & (F.abs("z") == F.col("strongest")))
+        .select("sink_topic", F.col("window_start").alias("change_at"), "before_ms", "after_ms", "shift_ms", "z")
     )
 
 

@@ -161,10 +161,13 @@ def latency_anomaly_hours(spark: SparkSession, tables_dir: str, sigmas: float =
     return anomaly.anomalous_hours(anomaly.hourly_means(topic_pairs(spark, tables_dir)), sigmas)
 
 
-def latency_changepoints(spark: SparkSession, tables_dir: str, span_hours: int = 6, min_sigmas: float = 3.0) -> DataFrame:
-    """Moments where a sink topic's hourly latency level shifts."""
-    hourly = anomaly.hourly_means(topic_pairs(spark, tables_dir))
-    return anomaly.level_shifts(hourly, span_hours, min_sigmas)
+def latency_changepoints(
+    spark: SparkSession, tables_dir: str, width_minutes: int = 10, span: int = 6, min_z: float = 4.0
+) -> DataFrame:
+    """Moments where a sink topic's latency level shifts, from its series of
+    ``width_minutes`` buckets of sink arrival."""
+    series = anomaly.bucket_means(topic_pairs(spark, tables_dir), width_minutes * 60_000_000)
+    return anomaly.level_shifts(series, span, min_z)
 
 
 def latency_forecast(spark: SparkSession, tables_dir: str, horizon_hours: int = 6, history_hours: int = 48) -> DataFrame:

@@ -134,3 +134,22 @@ def test_envelope_validation_counts(spark):
     ]
     got = envelopes.envelope_validation(topic_rows(spark, rows), ["topic"], chunk=4).collect()[0]
     assert (got.rows, got.null_keys, got.null_values, got.bad_utf8_keys, got.late_rows, got.repeated_offsets) == (8, 1, 1, 1, 2, 3)
+
+
+def test_level_shift_found_once(spark):
+    import random
+
+    from lagscope.operators.anomaly import level_shifts
+
+    rng = random.Random(1)
+    start = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    series = []
+    for i in range(40):
+        level = 100.0 if i < 20 else 400.0
+        series.append(("t", start + dt.timedelta(minutes=10 * i), 50, level + rng.uniform(-10, 10)))
+    series += [("flat", start + dt.timedelta(minutes=10 * i), 50, 100.0 + rng.uniform(-10, 10)) for i in range(40)]
+    df = spark.createDataFrame(series, "sink_topic string, window_start timestamp, pairs long, mean_ms double")
+    got = level_shifts(df, span=6, min_z=4.0).collect()
+    at = [(r.sink_topic, r.change_at.replace(tzinfo=dt.timezone.utc)) for r in got]
+    assert at == [("t", start + dt.timedelta(minutes=200))]
+    assert 250 < got[0].shift_ms < 350
