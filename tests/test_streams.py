@@ -212,3 +212,41 @@ def test_stream_match_with_salted_hot_key_equals_batch(spark):
     batch = match_pairs(*feed.snapshots(), skew=None).select(*streamed.columns)
     assert streamed.count() == batch.count() == 3 * 18 * 3 * 3 + 3
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_catalog_table_ingest_and_incremental_read(spark, sf0001):
+    import uuid
+
+    base = tempfile.mkdtemp(prefix="lagscope-catalog-")
+    name = f"relay_{uuid.uuid4().hex[:8]}"
+    src = read_topic_stream(spark, f"{sf0001}/source_topic*.parquet")
+    query = relay.start_ingest_table(src, f"{base}/cp", name, table_path=f"{base}/table", trigger={"availableNow": True})
+    query.awaitTermination()
+    stored = spark.read.table(name)
+    expected = read_topic(spark, f"{sf0001}/source_topic.parquet").select(
+        F.col("key").alias("id"), F.col("value").cast("string").alias("value")
+    )
+    assert stored.count() == expected.count() and stored.exceptAll(expected).count() == 0
+    out = tempfile.mkdtemp(prefix="lagscope-out-")
+    _run(relay.row_to_message(relay.read_table_stream(spark, table_name=name)), out)
+    assert spark.read.parquet(f"{out}/out").count() == expected.count()
+    spark.sql(f"DROP TABLE {name}")
+
+
+def test_monitor_appends_to_jdbc(spark, sf0001):
+    from lagscope.sources import jdbc
+
+    base = tempfile.mkdtemp(prefix="lagscope-jdbc-")
+    url = jdbc.embedded_url(spark)
+    props = {"driver": jdbc.DERBY_DRIVER}
+    s = read_topic_stream(spark, f"{sf0001}/source_topic*.parquet")
+    k = read_topic_stream(spark, f"{sf0001}/sink_topic*.parquet")
+    run_available(
+        monitor.measurements(s, k).writeStream.option("checkpointLocation", f"{base}/cp").foreachBatch(
+            monitor.jdbc_batch(url, "samples", props)
+        )
+    )
+    stored = jdbc.read_samples(spark, url, "samples", props)
+    batch = match_pairs(read_topic(spark, f"{sf0001}/source_topic.parquet"), read_topic(spark, f"{sf0001}/sink_topic.parquet"))
+    assert stored.count() == batch.count()
+    assert stored.select("key", "latency").exceptAll(batch.select("key", "latency")).count() == 0
