@@ -54,10 +54,18 @@ def _partitions(spark: SparkSession, policy: SkewPolicy) -> int:
 
 
 def _estimated_bytes(df: DataFrame) -> float:
-    """The optimizer's size estimate of ``df`` (file sizes scaled to the
-    columns read); computed from the plan without running a job."""
+    """An upper bound on the size of ``df`` from the optimizer's statistics,
+    computed without running a job: the total of its input relations (file
+    sizes scaled to the columns read).  The plan's own estimate is not used
+    because, without cost-based statistics, a join is estimated as the
+    product of its inputs."""
     try:
-        return float(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        total = 0.0
+        it = leaves.iterator()
+        while it.hasNext():
+            total += float(it.next().stats().sizeInBytes())
+        return total
     except Exception:
         return float("inf")
 
