@@ -30,11 +30,6 @@ def run_intervals(runs: DataFrame) -> DataFrame:
     ).where(F.col("_end").isNull() | (F.col("_end") > F.col("_start")))
 
 
-# The open-ended runs are broadcast without a size estimate: a topic has at
-# most one run without an end (its last run, if never stopped), so the table
-# holds at most one row per topic.
-
-
 def _bucket(us, width: int):
     return F.call_function("div", us - F.pmod(us, F.lit(width)), F.lit(width))
 
@@ -46,7 +41,8 @@ def attribute(rows: DataFrame, runs: DataFrame, *, bucket_micros: int = MICROS_P
     listed under every day they touch and joined on (topic, day).  A run
     that never ends is the last of its topic, so there is at most one per
     topic; those few are joined on topic alone.  The rows are read once and
-    never shuffled by topic.
+    never shuffled by topic.  The open-ended runs are broadcast without a
+    size estimate because that table holds at most one row per topic.
     """
     iv = run_intervals(runs)
     start_us, end_us = F.unix_micros("_start"), F.unix_micros("_end")
