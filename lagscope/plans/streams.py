@@ -18,7 +18,7 @@ from lagscope.plans.tables import stream_files, table_path
 from lagscope.sources import store
 from lagscope.sources.storage import new_work_dir
 from lagscope.sources.topics import file_topic_files, read_topic, read_topic_stream
-from lagscope.streaming import live, monitor, relay, stateful, upsert
+from lagscope.streaming import firsts, live, monitor, relay, upsert
 from lagscope.streaming.runner import final_watermark, run_available
 
 
@@ -124,19 +124,17 @@ def producer_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 5
 def dedup_sink_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First arrival of each key on each sink topic, never emitted twice."""
     snk = read_topic_stream(spark, stream_files(tables_dir, "sink_topic"))
-    out = stateful.first_arrivals(snk)
-    writer, path = _to_files(out, "dedup-sink", spark)
-    run_available(writer)
-    return spark.read.schema(out.schema).parquet(path)
+    base = new_work_dir(spark, "dedup-sink")
+    run_available(firsts.first_arrivals_writer(snk, f"{base}/checkpoint", f"{base}/out"))
+    return firsts.read_emitted(spark, f"{base}/out", firsts.FIRST_ARRIVAL_SCHEMA)
 
 
 def first_delivery_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First source write against first sink arrival per key, as a stream."""
     src, snk = _streams(spark, tables_dir)
-    out = stateful.first_delivery_stream(src, snk)
-    writer, path = _to_files(out, "first-delivery", spark)
-    run_available(writer)
-    return spark.read.schema(out.schema).parquet(path)
+    base = new_work_dir(spark, "first-delivery")
+    run_available(firsts.first_deliveries_writer(src, snk, f"{base}/checkpoint", f"{base}/out"))
+    return firsts.read_emitted(spark, f"{base}/out", firsts.FIRST_DELIVERY_SCHEMA)
 
 
 def job_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:

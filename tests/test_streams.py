@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lagscope.operators.matching import match_pairs
 from lagscope.sources import store
 from lagscope.sources.topics import TOPIC_SCHEMA, file_topic_files, read_topic, read_topic_stream
-from lagscope.streaming import live, monitor, relay, stateful, upsert
+from lagscope.streaming import firsts, live, monitor, relay, upsert
 from lagscope.streaming.generate import publish_run
 from lagscope.streaming.runner import run_available
 from tests.rows import topic_rows
@@ -106,14 +106,29 @@ def test_dedup_and_first_delivery_never_repeat(spark):
     ]
     for src_rows, sink_rows in steps:
         feed.add(src_rows, sink_rows)
+        for _ in range(2):
+            s, k = feed.streams()
+            run_available(firsts.first_arrivals_writer(k, f"{out1}/cp", f"{out1}/out"))
+            s, k = feed.streams()
+            run_available(firsts.first_deliveries_writer(s, k, f"{out2}/cp", f"{out2}/out"))
+    arrivals = firsts.read_emitted(spark, f"{out1}/out", firsts.FIRST_ARRIVAL_SCHEMA)
+    got = sorted((r.topic, r.key, r.partition, r.offset) for r in arrivals.collect())
+    assert got == [("out", "j", 0, 2), ("out", "k", 1, 0)]
+    deliveries = firsts.read_emitted(spark, f"{out2}/out", firsts.FIRST_DELIVERY_SCHEMA)
+    assert sorted((r.key, r.latency) for r in deliveries.collect()) == [("j", 2000), ("k", 4000)]
+
+
+def test_first_delivery_waits_for_both_ends(spark):
+    feed = Feed(spark)
+    out = tempfile.mkdtemp()
+    feed.add([("x", "1", "in", 0, 0, T0)], [])
+    feed.add([], [("y", "1", "out", 0, 0, T0)])
+    feed.add([("x", "1", "in", 0, 1, T0 - SEC)], [("x", "1", "out", 0, 1, T0 + 3 * SEC)])
+    for _ in range(3):
         s, k = feed.streams()
-        _run(stateful.first_arrivals(k), out1)
-        s, k = feed.streams()
-        _run(stateful.first_delivery_stream(s, k), out2)
-    firsts = sorted((r.topic, r.key, r.partition, r.offset) for r in spark.read.parquet(f"{out1}/out").collect())
-    assert firsts == [("out", "j", 0, 2), ("out", "k", 1, 0)]
-    deliveries = sorted((r.key, r.latency) for r in spark.read.parquet(f"{out2}/out").collect())
-    assert deliveries == [("j", 2000), ("k", 4000)]
+        run_available(firsts.first_deliveries_writer(s, k, f"{out}/cp", f"{out}/out"))
+    got = firsts.read_emitted(spark, f"{out}/out", firsts.FIRST_DELIVERY_SCHEMA).collect()
+    assert [(r.key, r.latency) for r in got] == [("x", 4000)]
 
 
 def test_monitor_store_is_replay_safe(spark, sf0001):
