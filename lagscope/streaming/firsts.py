@@ -53,6 +53,23 @@ def _seen() -> list[Column]:
     return [F.min(now).alias("_first_seen"), F.max(now).alias("_last_seen")]
 
 
+def arrival_rows(rows: DataFrame) -> DataFrame:
+    """Output rows of the first-arrival aggregate."""
+    return rows.select(
+        "topic",
+        key_text("key").alias("key"),
+        F.col("_first.partition").alias("partition"),
+        F.col("_first.offset").alias("offset"),
+        F.col("_first.timestamp").alias("timestamp"),
+    )
+
+
+def new_arrivals(path: str):
+    """foreachBatch callback emitting the (topic, key) groups first seen in
+    the batch."""
+    return _emit_new(path, ["topic", "key"], arrival_rows, F.col("_first_seen") == F.col("_last_seen"))
+
+
 def first_arrivals_writer(sink: DataFrame, checkpoint: str, path: str) -> DataStreamWriter:
     """First arrival of each (topic, key) of a topic stream: the row with the
     earliest timestamp (then lowest partition, then offset) in the batch where
@@ -64,21 +81,10 @@ def first_arrivals_writer(sink: DataFrame, checkpoint: str, path: str) -> DataSt
         .groupBy("topic", "key")
         .agg(F.min(F.struct("timestamp", "partition", "offset")).alias("_first"), *_seen())
     )
-
-    def project(rows: DataFrame) -> DataFrame:
-        return rows.select(
-            "topic",
-            key_text("key").alias("key"),
-            F.col("_first.partition").alias("partition"),
-            F.col("_first.offset").alias("offset"),
-            F.col("_first.timestamp").alias("timestamp"),
-        )
-
-    new = F.col("_first_seen") == F.col("_last_seen")
     return (
         state.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_emit_new(path, ["topic", "key"], project, new))
+        .foreachBatch(new_arrivals(path))
     )
 
 

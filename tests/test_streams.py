@@ -265,3 +265,25 @@ def test_monitor_appends_to_jdbc(spark, sf0001):
     batch = match_pairs(read_topic(spark, f"{sf0001}/source_topic.parquet"), read_topic(spark, f"{sf0001}/sink_topic.parquet"))
     assert stored.count() == batch.count()
     assert stored.select("key", "latency").exceptAll(batch.select("key", "latency")).count() == 0
+
+
+def test_first_arrivals_guard_batches_sharing_a_timestamp(spark):
+    import datetime as dt
+
+    base = tempfile.mkdtemp(prefix="lagscope-firsts-")
+    same = dt.datetime(2026, 3, 1, 12, 0, 0, tzinfo=dt.timezone.utc)
+    schema = (
+        "topic string, key binary, _first struct<timestamp:timestamp,partition:int,offset:bigint>, "
+        "_first_seen timestamp, _last_seen timestamp"
+    )
+    first = spark.createDataFrame([("t", bytearray(b"k"), (same, 0, 1), same, same)], schema)
+    # The next batch carries the same millisecond: "k" looks new again, "j" is new.
+    second = spark.createDataFrame(
+        [("t", bytearray(b"k"), (same, 0, 1), same, same), ("t", bytearray(b"j"), (same, 1, 2), same, same)], schema
+    )
+    emit = firsts.new_arrivals(f"{base}/out")
+    emit(first, 0)
+    emit(second, 1)
+    emit(second, 1)  # a replay of batch 1 rewrites its folder
+    got = sorted(r.key for r in firsts.read_emitted(spark, f"{base}/out", firsts.FIRST_ARRIVAL_SCHEMA).collect())
+    assert got == ["j", "k"]
