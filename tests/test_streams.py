@@ -185,6 +185,14 @@ def test_generator_stream_publishes_run(spark):
     assert all(r.v.split("-")[0] in {"1", "2", "3"} for r in rows)
     positions = got.select("partition", "offset").distinct().count()
     assert positions == got.count() and {r.partition for r in got.select("partition").collect()} <= {0, 1}
+    from lagscope.plans.runs import workload_messages
+
+    runs_df = spark.createDataFrame(
+        [tuple(run[c] for c in ["run_id", "key_prefix", "rows", "code1_min", "code1_max", "code2_values", "null_fraction"])],
+        "run_id long, key_prefix string, rows long, code1_min int, code1_max int, code2_values array<string>, null_fraction double",
+    )
+    batch = {(r.key, r.value) for r in workload_messages(runs_df, seed=7).collect()}
+    assert {(r.k, r.v) for r in rows} <= batch
 
 
 def _stream_rows(spark, df, base):
