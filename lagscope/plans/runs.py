@@ -190,6 +190,34 @@ def job_generate(spark: SparkSession, tables_dir: str, seed: int = 7) -> DataFra
     return workload_messages(bench_runs(spark, tables_dir), seed)
 
 
+def loss_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery accounting per benchmark run: source rows and keys of the run,
+    how many of its keys reached a sink topic, were lost or arrived more than
+    once, and the pairs they form.  Sink rows are counted per key over all
+    sink topics; both sides are aggregated per key before they are joined."""
+    runs = bench_runs(spark, tables_dir)
+    owned = attributed_source(spark, tables_dir).where(F.col("run_id").isNotNull() & F.col("key").isNotNull())
+    per_key = owned.groupBy("run_id", "key").agg(F.count(F.lit(1)).alias("_m"))
+    sinks = sink_topic(spark, tables_dir).where(F.col("key").isNotNull()).groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
+    joined = per_key.join(sinks, "key", "left").withColumn("_n", F.coalesce(F.col("_n"), F.lit(0)))
+    agg = joined.groupBy("run_id").agg(
+        F.sum("_m").cast("long").alias("source_rows"),
+        F.count(F.lit(1)).alias("source_keys"),
+        F.count(F.when(F.col("_n") > 0, 1)).alias("matched_keys"),
+        F.count(F.when(F.col("_n") == 0, 1)).alias("lost_keys"),
+        F.count(F.when(F.col("_n") >= 2, 1)).alias("redelivered_keys"),
+        F.sum(F.col("_m") * F.col("_n")).cast("long").alias("pairs"),
+    )
+    out = runs.select("run_id", "pipeline").join(agg, "run_id", "left")
+    counts = ["source_rows", "source_keys", "matched_keys", "lost_keys", "redelivered_keys", "pairs"]
+    return out.select(
+        "run_id",
+        "pipeline",
+        *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in counts],
+        F.when(F.col("source_keys") > 0, F.col("lost_keys") / F.col("source_keys")).alias("lost_share"),
+    )
+
+
 def relay_missing(spark: SparkSession, tables_dir: str, pipeline: str = "lake_append") -> DataFrame:
     """Source messages of runs measured through ``pipeline`` whose key never
     reached the relay table."""
