@@ -55,6 +55,18 @@ def latency_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def latency_by_run_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs, mean and exact p50/p99 per run and whole minute since the run
+    started (by the source row's timestamp), to tell warm-up from steady
+    state."""
+    starts = bench_runs(spark, tables_dir).select("run_id", F.col("started_at").alias("_run_start"))
+    pairs = run_pairs(spark, tables_dir).where(F.col("run_id").isNotNull()).join(starts, "run_id")
+    since = F.unix_micros("source_ts") - F.unix_micros("_run_start")
+    pairs = pairs.withColumn("minute_of_run", F.call_function("div", since, F.lit(60_000_000)))
+    stats = latency_stats(pairs, ["run_id", "minute_of_run"])
+    return stats.select("run_id", "minute_of_run", "pairs", "mean_ms", "p50_ms", "p99_ms")
+
+
 def _rate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs = bench_runs(spark, tables_dir).where(F.col("pipeline").isNotNull()).select("run_id", "pipeline", "rows_per_second")
     return run_pairs(spark, tables_dir).join(runs, "run_id")

@@ -21,7 +21,7 @@ BATCH_JOBS = [
                     "hot_keys", "approx_hot_keys", "approx_distinct_keys"]),
         (envelopes, ["validate_envelopes", "late_arrivals", "offset_gaps", "payload_size_stats", "throughput_by_minute"]),
         (runs, ["attribute_runs", "latency_by_run", "capacity_by_rate", "saturation_rate", "latency_load_model",
-                "offered_vs_observed", "workload_profile", "generate_workload_rows", "relay_missing", "loss_by_run"]),
+                "offered_vs_observed", "workload_profile", "generate_workload_rows", "relay_missing", "loss_by_run", "latency_by_run_minute"]),
         (relay, ["relay_repeats", "relay_table_profile", "relay_upsert_snapshot"]),
         (samples, ["samples_dedup", "samples_range_read", "samples_summary_by_day", "latency_avg_over_time", "monitor_audit"]),
     ]
