@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lagscope.operators.matching import bounded_pairs
+from lagscope.operators.matching import DEFAULT_SKEW, bounded_pairs
+from lagscope.operators.skew import SkewPolicy, find_hot_keys
 from lagscope.plans.tables import stream_files, table_path
 from lagscope.sources import store
 from lagscope.sources.storage import new_work_dir
@@ -33,6 +34,17 @@ def _snapshots(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFra
     return read_topic(spark, table_path(tables_dir, "source_topic")), read_topic(spark, table_path(tables_dir, "sink_topic"))
 
 
+def history_hot_keys(spark: SparkSession, tables_dir: str, policy: SkewPolicy = DEFAULT_SKEW) -> dict[bytes, tuple[int, int]]:
+    """Hot keys of the topics' history with their (source, sink) salt counts,
+    found by the batch detection (bounded sample, at most ``2 / hot_share``
+    keys).  A stream join that uses them must keep them for the life of its
+    checkpoint; the jobs here start a fresh checkpoint every run."""
+    src, snk = _snapshots(spark, tables_dir)
+    hot_src = find_hot_keys(src.where(F.col("key").isNotNull()).select(F.col("key").alias("_k")), "_k", policy)
+    hot_snk = find_hot_keys(snk.where(F.col("key").isNotNull()).select(F.col("key").alias("_k")), "_k", policy)
+    return {k: (hot_src.get(k, 1), hot_snk.get(k, 1)) for k in set(hot_src) | set(hot_snk)}
+
+
 def _to_files(df: DataFrame, name: str, spark: SparkSession, mode: str = "append"):
     base = new_work_dir(spark, name)
     writer = df.writeStream.outputMode(mode).format("parquet").option("path", f"{base}/out").option(
@@ -48,9 +60,11 @@ def _finish(spark: SparkSession, emitted_path: str, schema: T.StructType, rest:
 
 
 def match_latency_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream-stream match of both topics without a time limit."""
+    """Stream-stream match of both topics without a time limit; keys that
+    are hot in the topics' history are spread over several state partitions."""
+    hot = history_hot_keys(spark, tables_dir)
     src, snk = _streams(spark, tables_dir)
-    out = live.match_stream(src, snk)
+    out = live.match_stream(src, snk, hot_keys=hot)
     writer, path = _to_files(out, "match-stream", spark)
     run_available(writer)
     return spark.read.schema(out.schema).parquet(path)
@@ -138,10 +152,13 @@ def first_delivery_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def job_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Live monitor into the measurement store; returns the stored rows."""
+    """Live monitor into the measurement store; returns the stored rows.
+    Keys that are hot in the topics' history are spread over several
+    join-state partitions."""
+    hot = history_hot_keys(spark, tables_dir)
     src, snk = _streams(spark, tables_dir)
     base = new_work_dir(spark, "monitor")
-    run_available(monitor.monitor_writer(src, snk, f"{base}/checkpoint", f"{base}/store"))
+    run_available(monitor.monitor_writer(src, snk, f"{base}/checkpoint", f"{base}/store", hot_keys=hot))
     stored = f"{base}/store"
     try:
         return store.read_by_day(spark, stored).select("key", "latency", "epoch_id", "time")
