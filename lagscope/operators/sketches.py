@@ -1,10 +1,11 @@
 """One-pass approximate key statistics.
 
 ``heavy_hitters`` builds a Misra-Gries summary of at most ``counters`` keys
-per group in every input partition (Arrow batches, pandas counting inside the
-task), and merges the summaries with an ordinary aggregate, so only
-``counters`` rows per partition and group cross the network, never one row
-per distinct key.
+per group in every input partition (Arrow batches counted inside the task,
+reduced whenever a group holds more than four times that many keys, so a
+task's memory stays bounded), and merges the summaries with an ordinary
+aggregate, so only ``counters`` rows per partition and group cross the
+network, never one row per distinct key.
 
 Error bound: in a partition, subtracting the (counters + 1)-th largest count d
 from every kept count loses at most d <= n_p / (counters + 1) of any key.
@@ -36,31 +37,40 @@ _SUMMARY = T.StructType(
 
 
 def _summaries(counters: int):
+    keep = counters + 1
+
+    def reduce(counts: Counter) -> tuple[Counter, int]:
+        """Misra-Gries step: subtract the (counters + 1)-th largest count."""
+        if len(counts) <= counters:
+            return counts, 0
+        floor = heapq.nlargest(keep, counts.values())[-1]
+        return Counter({k: n - floor for k, n in counts.items() if n > floor}), floor
+
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter = Counter()
+        counts: dict = defaultdict(Counter)
+        slack: Counter = Counter()
         totals: Counter = Counter()
         for pdf in batches:
             totals.update(pdf["g"].value_counts(dropna=False).to_dict())
             keyed = pdf[pdf["key"].notna()]
-            counts.update(zip(keyed["g"], keyed["key"]))
-        by_group: dict = defaultdict(list)
-        for (g, key), n in counts.items():
-            by_group[g].append((n, key))
+            for (g, key), n in Counter(zip(keyed["g"], keyed["key"])).items():
+                counts[g][key] += n
+            for g in list(counts):
+                if len(counts[g]) > 4 * keep:
+                    counts[g], floor = reduce(counts[g])
+                    slack[g] += floor
         groups, keys, kinds, ns = [], [], [], []
         for g, total in totals.items():
-            items = by_group.get(g, [])
-            top = heapq.nlargest(counters + 1, items, key=lambda item: item[0])
-            floor = top[counters][0] if len(top) > counters else 0
-            for n, key in top:
-                if n > floor:
-                    groups.append(g)
-                    keys.append(key)
-                    kinds.append("c")
-                    ns.append(n - floor)
+            kept, floor = reduce(counts.get(g, Counter()))
+            for key, n in kept.items():
+                groups.append(g)
+                keys.append(key)
+                kinds.append("c")
+                ns.append(n)
             groups += [g, g]
             keys += [None, None]
             kinds += ["d", "t"]
-            ns += [floor, int(total)]
+            ns += [slack[g] + floor, int(total)]
         if groups:
             yield pd.DataFrame({"g": groups, "key": keys, "kind": kinds, "n": ns})
 
