@@ -92,3 +92,30 @@ def magnitude_bucket(latency: str | Column) -> Column:
         .otherwise(F.length(v.cast("string")))
         .cast("int")
     )
+
+
+def latency_sketches(pairs: DataFrame, group_cols: Sequence[str], k: int = 1000) -> DataFrame:
+    """Per group: pair count and a KLL quantile sketch of latency (binary).
+
+    Sketches of different groups merge without the pairs
+    (``merge_latency_sketches``), so hourly sketches roll up to days or
+    weeks for long-running dashboards.  Larger ``k`` means smaller rank
+    error and larger sketches."""
+    return pairs.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.call_function("kll_sketch_agg_bigint", F.col("latency"), F.lit(int(k))).alias("sketch"),
+    )
+
+
+def merge_latency_sketches(sketches: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Merge latency sketches (and add up pairs) per coarser group."""
+    return sketches.groupBy(*group_cols).agg(
+        F.sum("pairs").cast("long").alias("pairs"),
+        F.call_function("kll_merge_agg_bigint", F.col("sketch")).alias("sketch"),
+    )
+
+
+def sketch_quantile(sketch: str | Column, q: float) -> Column:
+    """A latency value of the sketch at rank fraction ``q``."""
+    col = F.col(sketch) if isinstance(sketch, str) else sketch
+    return F.call_function("kll_sketch_get_quantile_bigint", col, F.lit(float(q)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lagscope.functions.columns import MICROS_PER_HOUR, floor_time, key_text
 from lagscope.operators import anomaly
-from lagscope.operators.latency import hour_of, latency_stats, magnitude_bucket
+from lagscope.operators.latency import hour_of, latency_sketches, latency_stats, magnitude_bucket, sketch_quantile
 from lagscope.operators.matching import match_pairs
 from lagscope.plans.tables import sink_topic, source_topic
 
@@ -186,13 +186,19 @@ def approx_latency_percentiles(spark: SparkSession, tables_dir: str, accuracy: i
     ).select("sink_topic", "pairs", F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p99_ms"))
 
 
-def approx_percentiles_by_window(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
-    """Approximate hourly p99 per sink topic from a mergeable quantile sketch."""
+def hourly_latency_sketches(spark: SparkSession, tables_dir: str, k: int = 1000) -> DataFrame:
+    """(window_start, sink_topic, pairs, sketch): a KLL sketch of latency per
+    UTC hour of sink arrival and sink topic, for dashboards that merge hours."""
     pairs = topic_pairs(spark, tables_dir).withColumn("window_start", floor_time("sink_ts", MICROS_PER_HOUR))
-    return pairs.groupBy("window_start", "sink_topic").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.percentile_approx("latency", 0.99, accuracy).alias("p99_ms"),
-    )
+    return latency_sketches(pairs, ["window_start", "sink_topic"], k)
+
+
+def approx_percentiles_by_window(spark: SparkSession, tables_dir: str, k: int = 1000) -> DataFrame:
+    """Approximate hourly p99 per sink topic, read from mergeable hourly KLL
+    sketches (``hourly_latency_sketches``; roll them up with
+    ``operators.latency.merge_latency_sketches``)."""
+    sketches = hourly_latency_sketches(spark, tables_dir, k)
+    return sketches.select("window_start", "sink_topic", "pairs", sketch_quantile("sketch", 0.99).alias("p99_ms"))
 
 
 def payload_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -76,3 +76,20 @@ def test_approx_percentiles_rank_error(spark, sf001):
         hour = int(r.window_start.replace(tzinfo=__import__("datetime").timezone.utc).timestamp()) // 3600
         vals = by_hour[(r.sink_topic, hour)]
         assert r.pairs == len(vals) and rank_ok(vals, r.p99_ms, 0.99)
+
+
+def test_hourly_sketches_merge_within_rank_error(spark):
+    import random
+
+    from lagscope.operators.latency import latency_sketches, merge_latency_sketches, sketch_quantile
+
+    rng = random.Random(7)
+    rows = [(h, int(rng.lognormvariate(7, 1.2))) for h in range(24) for _ in range(2000)]
+    df = spark.createDataFrame(rows, "hour int, latency long").withColumn("topic", F.lit("t"))
+    hourly = latency_sketches(df, ["topic", "hour"], k=1000)
+    daily = merge_latency_sketches(hourly, ["topic"]).select("pairs", sketch_quantile("sketch", 0.99).alias("p99")).collect()[0]
+    values = sorted(v for _, v in rows)
+    n = len(values)
+    assert daily.pairs == n
+    ranks = [i + 1 for i, v in enumerate(values) if v == daily.p99]
+    assert ranks and min(abs(r - 0.99 * n) for r in ranks) <= 0.01 * n + 1
