@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lagscope.functions.columns import MICROS_PER_HOUR, floor_time, key_text
+from lagscope.functions.columns import MICROS_PER_HOUR, floor_time, key_text, utc_day
 from lagscope.operators import anomaly
-from lagscope.operators.latency import hour_of, latency_sketches, latency_stats, magnitude_bucket, sketch_quantile
+from lagscope.operators.latency import (
+    hour_of,
+    latency_sketches,
+    latency_stats,
+    magnitude_bucket,
+    merge_latency_sketches,
+    sketch_quantile,
+)
 from lagscope.operators.matching import match_pairs
 from lagscope.plans.tables import sink_topic, source_topic
 
@@ -201,6 +208,20 @@ def approx_percentiles_by_window(spark: SparkSession, tables_dir: str, k: int =
     return sketches.select("window_start", "sink_topic", "pairs", sketch_quantile("sketch", 0.99).alias("p99_ms"))
 
 
+def approx_percentiles_by_day(spark: SparkSession, tables_dir: str, k: int = 1000) -> DataFrame:
+    """Approximate daily p50/p99 per sink topic, merged from the hourly
+    sketches rather than recomputed from pairs."""
+    hourly = hourly_latency_sketches(spark, tables_dir, k).withColumn("day", utc_day("window_start"))
+    daily = merge_latency_sketches(hourly, ["day", "sink_topic"])
+    return daily.select(
+        "day",
+        "sink_topic",
+        "pairs",
+        sketch_quantile("sketch", 0.5).alias("p50_ms"),
+        sketch_quantile("sketch", 0.99).alias("p99_ms"),
+    )
+
+
 def payload_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs whose sink payload bytes differ from the source payload (two nulls
     are equal; a null and a non-null differ)."""

@@ -93,3 +93,22 @@ def test_hourly_sketches_merge_within_rank_error(spark):
     assert daily.pairs == n
     ranks = [i + 1 for i, v in enumerate(values) if v == daily.p99]
     assert ranks and min(abs(r - 0.99 * n) for r in ranks) <= 0.01 * n + 1
+
+
+def test_daily_percentiles_from_hourly_sketches(spark, sf001):
+    con = duck(sf001)
+    by_day = {}
+    for topic, day, lat in con.execute(
+        "SELECT k.topic, CAST(make_timestamp((epoch_us(k.\"timestamp\") // 86400000000) * 86400000000) AS DATE), "
+        "(epoch_us(k.\"timestamp\") - epoch_us(s.\"timestamp\")) // 1000 FROM source_topic s JOIN sink_topic k ON s.key = k.key"
+    ).fetchall():
+        by_day.setdefault((topic, day), []).append(lat)
+    rows = latency.approx_percentiles_by_day(spark, sf001).collect()
+    assert len(rows) == len(by_day)
+    for r in rows:
+        values = sorted(by_day[(r.sink_topic, r.day)])
+        n = len(values)
+        assert r.pairs == n
+        for q, v in ((0.5, r.p50_ms), (0.99, r.p99_ms)):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(x - q * n) for x in ranks) <= 0.01 * n + 1

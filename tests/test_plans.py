@@ -15,7 +15,7 @@ BATCH_JOBS = [
         (latency, ["job_report", "match_latency", "latency_summary", "latency_by_sink_topic", "latency_by_window",
                    "latency_by_sink_partition", "latency_histogram", "latency_top_slowest", "sla_breach_by_window",
                    "latency_anomaly_hours", "latency_changepoints", "latency_forecast", "approx_latency_percentiles",
-                   "approx_percentiles_by_window", "payload_mismatches", "latency_sql", "latency_percentiles"]),
+                   "approx_percentiles_by_window", "approx_percentiles_by_day", "payload_mismatches", "latency_sql", "latency_percentiles"]),
         (delivery, ["delivery_counts", "lost_messages", "sink_only_messages", "first_delivery_latency",
                     "first_delivery_percentiles", "key_multiplicity", "redelivered_messages", "source_duplicates",
                     "hot_keys", "approx_hot_keys", "approx_distinct_keys"]),
