@@ -35,9 +35,7 @@ def store_tokens(spark: SparkSession, tables_dir: str, tokenizer: str | None = N
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The share of each document in a mix of all sources, labelled quality deciding within a source."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
-    mix = mixture.mixed(docs.join(quality_weights(read_table(spark, tables_dir, "labels")), "doc_id", "left"))
-    return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+    return mixture.mixed(read_table(spark, tables_dir, "documents"), quality_weights(read_table(spark, tables_dir, "labels")))
 
 
 def quality_weights(labels: DataFrame) -> DataFrame:

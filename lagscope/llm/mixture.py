@@ -83,34 +83,24 @@ def _fill(rows: DataFrame, budgets: DataFrame) -> DataFrame:
     )
 
 
-def mixed(
-    docs: DataFrame,
-    weights: Sequence[float] = (5, 2, 1),
-    share: float = 1.5,
-    most: float = 2.0,
-    seed: int = 0,
-) -> DataFrame:
-    """``docs`` with the columns size, source_size, target, copies and taken.
-
-    ``docs`` needs doc_id, text, source and quality, a positive number; a null
-    or non-positive quality counts as 1.  size is the number of words,
-    ``copies`` how often the mix takes the document (0 and up) and ``taken``
-    the words this makes.  Documents without words are taken once per complete
-    epoch.  Copies of a whole row are taken alike.  The result depends only on
-    the rows and the seed.
-    """
+def _keyed(docs: DataFrame, quality: DataFrame, seed: int, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of ``docs`` as a struct row, with source, size and sampling key."""
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 0.5) / float(1 << 53)
-    quality = F.when(F.col("quality") > 0, F.col("quality")).otherwise(1.0)
-    clashing = {c: f"_{c}" for c in ("size", "source_size", "target", "copies", "taken", "key", "number", "rule") if c in docs.columns}
-    docs = docs.withColumnsRenamed(clashing)
-    keyed = docs.withColumns({"size": word_count("text"), "key": F.pow(uniform, 1 / quality)})
+    rows = docs.select(F.struct(*columns).alias("row"), "doc_id", "source", word_count("text").alias("size"), uniform.alias("uniform"))
+    # A merge join at every size: rows are then moved once and never held in memory.
+    rows = rows.join(quality.select("doc_id", "quality").hint("merge"), "doc_id", "left")
+    weight = F.when(F.col("quality") > 0, F.col("quality")).otherwise(1.0)
+    return rows.select("row", "source", "size", F.pow("uniform", 1 / weight).alias("key"))
+
 
-    rows = keep(keyed.select("source", "size", "key"), "document-keys")
+def _plan(rows: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
+    """Per source its size, target, complete epochs and the rules for one more copy, from rows (source, size, key)."""
     sources = keep(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most), "sources")
     sources = sources.withColumn("epochs", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(1))
-    rows = _numbered(rows.where("size > 0"), sources)
+    numbers = sources.select(F.col("source").alias("named"), "number")
+    rows = rows.where("size > 0").join(numbers, F.col("source").eqNullSafe(F.col("named"))).select("number", "size", "key")
 
-    # Each fill adds a rule: documents of at most ``left`` words with a key in (cut, below) are taken.
+    # Each fill adds a rule: documents of at most ``left`` words with a key in [cut, below) are taken.
     left = sources.select("number", (F.col("target") - F.col("epochs") * F.col("source_size")).alias("left"))
     rules, below = None, sources.select("number", F.lit(2.0).alias("below"))
     for _ in range(FILLS):
@@ -121,26 +111,33 @@ def mixed(
         left = found.select("number", (F.col("left") - F.col("used")).alias("left"))
         below = found.select("number", F.col("cut").alias("below"))
     rules = rules.groupBy("number").agg(F.collect_list(F.struct("left", "below", "cut")).alias("rules"))
-    plan = keep(sources.join(rules, "number", "left").select(F.col("source").alias("_plan_source"), "source_size", "target", "epochs", "rules"), "mix")
+    return keep(sources.join(rules, "number", "left").select(F.col("source").alias("named"), "source_size", "target", "epochs", "rules"), "mix")
 
+
+def _copies(keyed: DataFrame, plan: DataFrame) -> DataFrame:
     chosen = F.exists("rules", lambda r: (F.col("size") <= r["left"]) & (F.col("key") < r["below"]) & (F.col("key") >= r["cut"]))
     copies = (F.col("epochs") + F.when((F.col("size") > 0) & chosen, 1).otherwise(0)).cast("int")
-    out = keyed.join(plan, F.col("source").eqNullSafe(F.col("_plan_source")), "left").withColumn("copies", copies)
-    out = out.withColumn("taken", F.col("size") * F.col("copies"))
-    kept = [c for c in docs.columns if c not in clashing.values()]
-    return out.select(*kept, "size", "source_size", "target", "copies", "taken")
+    return keyed.join(plan, F.col("source").eqNullSafe(F.col("named")), "left").withColumn("copies", copies)
 
 
-def _numbered(rows: DataFrame, sources: DataFrame) -> DataFrame:
-    named = sources.select(F.col("source").alias("_source"), "number")
-    return rows.join(named, F.col("source").eqNullSafe(F.col("_source"))).select("number", "size", "key")
+def mixed(docs: DataFrame, quality: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 0) -> DataFrame:
+    """The share of each document in the mix: doc_id, size, source_size, target, taken, source, copies.
 
+    ``docs`` needs doc_id, text and source; other columns are ignored.
+    ``quality`` (doc_id, quality) has at most one row per doc_id; documents
+    without a positive quality count as 1.  size is the number of words,
+    ``copies`` how often the mix takes the document (0 and up) and ``taken``
+    the words this makes.  Documents without words are taken once per complete
+    epoch.  Copies of a whole row are taken alike.  The result depends only on
+    the rows and the seed.
+    """
+    rows = keep(_keyed(docs, quality, seed, ["doc_id"]), "document-keys")
+    out = _copies(rows, _plan(rows.select("source", "size", "key"), weights, share, most))
+    return out.select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
 
-def take_mix(docs: DataFrame, quality: DataFrame, **settings) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as ``mixed`` takes it, columns unchanged.
 
-    ``quality`` (doc_id, quality) has at most one row per doc_id."""
-    own = {c: f"own_{k}" for k, c in enumerate(docs.columns) if c not in ("doc_id", "text", "source")}
-    plain = docs.withColumnsRenamed(own).join(quality.select("doc_id", "quality"), "doc_id", "left")
-    chosen = mixed(plain, **settings).where("copies > 0").select("*", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    return chosen.select([F.col(own.get(c, c)).alias(c) for c in docs.columns])
+def take_mix(docs: DataFrame, quality: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 0) -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as ``mixed`` takes it, columns unchanged."""
+    rows = keep(_keyed(docs, quality, seed, ["doc_id"]).drop("row"), "document-keys")
+    out = _copies(_keyed(docs, quality, seed, docs.columns), _plan(rows, weights, share, most))
+    return out.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
