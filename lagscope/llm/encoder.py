@@ -11,6 +11,7 @@ much cheaper than encoding them.  Other kinds of tokenizers get whole texts.
 from __future__ import annotations
 
 import json
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -121,3 +122,9 @@ class Encoder:
             ids.append(self.ids[np.repeat(self.ends[word] - ends[:-1], size) + np.arange(ends[-1])])
             counts.append(np.diff(ends[np.searchsorted(starts, offsets)]))
         return np.concatenate(ids), np.concatenate(counts)
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(path: str) -> Encoder:
+    """The encoder of this worker process, which keeps the words it learned from one task to the next."""
+    return Encoder(path)

@@ -56,9 +56,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) ->
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task has one core
-        from lagscope.llm.encoder import Encoder
+        from lagscope.llm.encoder import worker_encoder
 
-        encoder = Encoder(tokenizer)
+        encoder = worker_encoder(tokenizer)
         shard, block, doc_ids, counts, ids, size = TaskContext.get().partitionId(), 0, [], [], [], 0
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
