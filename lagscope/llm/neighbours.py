@@ -4,13 +4,13 @@ Vectors are projected onto random lines, and each line keeps its projections
 sorted.  Around a query's own projection a window opens on every line; a vector
 inside the window of many lines is probably close.  Vectors in at least
 ``COLLISIONS`` windows are verified by their exact distance.  If the neighbours
-found are not yet closer than the windows vouch for, all windows widen - which
+found are further away than the windows vouch for, all windows widen - which
 regroups the buckets without hashing anything again (virtual rehashing; Huang
 et al., 2015).
 
 A vector within distance r of the query falls into a window of half-width r
-with probability 0.68 per line, hence into at least 16 of 40 with probability
-0.9999.
+with probability 0.68 per line, hence into at least 20 of 40 with probability
+0.995.
 
 Stated queries are compared with all vectors in blocks: a task holds one block
 of vectors and one of queries, whatever the size of the table.
@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 
 from lagscope.llm.tables import keep
 
-LINES, COLLISIONS = 40, 16
+LINES, COLLISIONS = 40, 20
 #: Rows of a block of vectors, and of a block of queries.
 VECTORS, QUERIES = 16_384, 4_096
-WIDEN = 1.3
+#: The first radius relative to the best distance among neighbours on a few lines, and the step while too few vectors are close.
+START, WIDEN = 1.0, 1.3
 
 
 def _matrix(table: pa.Table, dimension: int) -> tuple[np.ndarray, np.ndarray]:
@@ -52,26 +53,36 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     order = np.argsort(projected, axis=0, kind="stable")
     ordered = np.ascontiguousarray(np.take_along_axis(projected, order, axis=0).T)
     order = np.ascontiguousarray(order.T)
-    centres = queries @ lines
+    centres, squares = queries @ lines, np.einsum("ij,ij->i", vectors, vectors)
     found = []
-    wanted = min(len(ids), nearest + 1)
     for query_id, query, centre in zip(query_ids, queries, centres):
-        # Start from a radius that is certainly not too small: the wanted-th distance among neighbours on a few lines.
-        near = [o[max(0, p - nearest) : p + nearest + 1] for o, p in ((order[k], np.searchsorted(ordered[k], centre[k])) for k in range(4))]
-        near = np.unique(np.concatenate(near))
-        bound = np.partition(distances(vectors[near], query), min(wanted, len(near)) - 1)[min(wanted, len(near)) - 1]
-        radius = bound / WIDEN**3
+        other, square = ids != query_id, query @ query
+        wanted = min(nearest, int(other.sum()))
+        if not wanted:
+            continue
+        # A first radius from the neighbours on a few lines; too small a one costs another round, nothing else.
+        near = np.unique(np.concatenate([o[max(0, p - nearest) : p + nearest + 1] for o, p in ((order[k], np.searchsorted(ordered[k], centre[k])) for k in range(8))]))
+        radius = START * distances(vectors[near], query).min(initial=np.inf, where=other[near] | (len(near) == 1))
+        if not np.isfinite(radius) or radius == 0:
+            radius = np.abs(projected - centre).max() / 64
         while True:
-            windows = [order[k][np.searchsorted(ordered[k], centre[k] - radius) : np.searchsorted(ordered[k], centre[k] + radius, "right")] for k in range(LINES)]
-            close = np.flatnonzero(np.bincount(np.concatenate(windows), minlength=len(ids)) >= COLLISIONS)
+            low = [np.searchsorted(line, c - radius) for line, c in zip(ordered, centre)]
+            high = [np.searchsorted(line, c + radius, "right") for line, c in zip(ordered, centre)]
+            inside = np.bincount(np.concatenate([o[a:b] for o, a, b in zip(order, low, high)]), minlength=len(ids))
+            close = np.flatnonzero((inside >= COLLISIONS) & other)
+            if len(close) < wanted:
+                radius = radius * WIDEN if radius > 0 else 1e-300
+                continue
+            # The product form is fast but rounds; what may be among the nearest is then measured exactly.
+            rough = squares[close] + square - 2 * (vectors[close] @ query)
+            limit = np.partition(rough, wanted - 1)[wanted - 1]
+            close = close[rough <= limit + 1e-9 * (square + squares[close])]
             exact = distances(vectors[close], query)
-            inside = np.count_nonzero((exact <= radius) & (ids[close] != query_id))
-            if inside >= nearest or len(close) == len(ids):
+            best = np.lexsort((ids[close], exact))[:wanted]
+            furthest = exact[best[-1]]
+            if furthest <= radius * (1 + 1e-9):
                 break
-            radius = radius * WIDEN if radius > 0 else np.abs(projected - centre).max() / 64 + 1e-300
-        other = ids[close] != query_id
-        close, exact = close[other], exact[other]
-        best = np.lexsort((ids[close], exact))[:nearest]
+            radius = furthest  # nothing nearer lies outside so many windows of this width
         found += [(query_id, ids[close[b]], exact[b]) for b in best]
     return found
 
