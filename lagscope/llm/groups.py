@@ -2,9 +2,9 @@
 
 Rows that share a bucket are candidates for a link.  A bucket of m near copies
 has m * m / 2 pairs, but m - 1 links that hold already connect it.  So a few
-likely candidates per row are confirmed first; after that only pairs that two
-different groups still have in common need a look, and none of these is left
-out.  The groups are the connected components of the full link graph.
+likely candidates per row are confirmed first; after that only rows that share
+a bucket but no group need a look, and none of these is left out.  The groups
+are the connected components of the full link graph.
 
 All work here is joins and aggregates: components come from a distributed
 union-find, in which every node hooks to the smallest node it knows until
@@ -15,9 +15,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from lagscope.llm.tables import keep
 
@@ -43,47 +42,39 @@ def components(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("id"), F.col("b").alias("root"))
 
 
+def crowded_buckets(members: DataFrame) -> DataFrame:
+    """``members`` (bucket, id) of buckets with several ids, with the smallest of them as hub."""
+    members = members.repartition("bucket")  # one shuffle serves the aggregate and the join
+    shared = members.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").drop("last")
+    return keep(members.join(shared, "bucket"), "buckets")
+
+
 def linked_groups(
-    members: DataFrame,
-    traits: DataFrame,
-    near: Callable[[Callable[[str], Column], Callable[[str], Column]], Column],
+    crowded: DataFrame,
     confirm: Callable[[DataFrame], DataFrame],
+    settle: Callable[[DataFrame], DataFrame],
     first_links: int = 2,
 ) -> DataFrame:
     """(id, root) of every id linked with a smaller one, directly or through others.
 
-    ``members`` (bucket, id) names candidates: ids that share a bucket.
-    ``traits`` (id, ...) has one row of small columns per id, from which
-    ``near(left, right)`` dismisses pairs that cannot be links.  ``confirm``
-    keeps the rows of (a, b) that are links.  ``first_links`` is the number of
-    candidates per id that are confirmed before the rest is looked at; it
-    affects speed, not the result.
+    ``crowded`` comes from ``crowded_buckets``; only ids that share a bucket
+    can be linked.  ``confirm`` keeps the rows of (a, b) that are links.  It
+    is asked about ``first_links`` likely candidates per id, which affects
+    speed, not the result.  ``settle`` gets rows (bucket, id, root) of the
+    buckets that then still hold several groups, and returns links (a, b)
+    between different roots: for any two groups that a link connects at least
+    one.
     """
-    members = members.repartition("bucket")  # one shuffle serves the aggregate and the join
-    shared = members.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").drop("last")
-    crowded = keep(members.join(shared, "bucket"), "buckets")
-
     # The more buckets an id shares with a hub, the likelier they are linked.
     best = Window.partitionBy("b").orderBy(F.desc("n"), "a")
     likely = crowded.where("id <> hub").groupBy(F.col("hub").alias("a"), F.col("id").alias("b")).agg(F.count(F.lit(1)).alias("n"))
     likely = likely.withColumn("n", F.row_number().over(best)).where(F.col("n") <= first_links).select("a", "b")
-    links = keep(confirm(likely), "links")
-    found = components(links)
+    found = components(keep(confirm(likely), "links"))
 
-    # What is left: pairs of one bucket that are not in one group yet.
+    # What is left: ids of one bucket that are not in one group yet.
     placed = crowded.join(found, "id", "left").select("bucket", "id", F.coalesce("root", "id").alias("root"))
     split = placed.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("bucket")
-    placed = keep(placed.join(split, "bucket").join(traits, "id"), "open-buckets")
-    left = placed.select([F.col(c).alias(f"l_{c}") for c in placed.columns])
-    right = placed.select([F.col(c).alias(f"r_{c}") for c in placed.columns])
-    open_pairs = left.join(
-        right,
-        (F.col("l_bucket") == F.col("r_bucket"))
-        & (F.col("l_root") < F.col("r_root"))
-        & near(lambda c: F.col(f"l_{c}"), lambda c: F.col(f"r_{c}")),
-    )
-    open_pairs = open_pairs.select(F.least("l_id", "r_id").alias("a"), F.greatest("l_id", "r_id").alias("b")).distinct()
-    more = keep(confirm(open_pairs), "links")
+    more = keep(settle(keep(placed.join(split, "bucket"), "open-buckets")), "links")
     if more.isEmpty():
         return found
     return components(found.select(F.col("id").alias("a"), F.col("root").alias("b")).union(more.select("a", "b")))
