@@ -33,8 +33,8 @@ CANDIDATES = 20_000
 
 #: Insults that every lexicon starts from; labels settle their weights.
 INSULTS = ("idiot", "stupid", "moron", "loser", "scum", "pathetic", "worthless", "disgusting", "trash", "clown", "imbecile", "bastard", "dumbass")
-#: The insults count as seen in this many toxic documents before any label is read.
-PRIOR = 3
+#: The insults count as seen in 3 toxic documents and in none of 100 others before any label is read.
+PRIOR, PRIOR_OTHER = 3, 100
 
 #: Phrases in which an insult is none.
 EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "circus clown", "idiot proof", "scum line", "pond scum")
@@ -176,7 +176,8 @@ def learn(docs: DataFrame, labels: DataFrame, exceptions: Sequence[str] = EXCEPT
     weights = {}
     for term in terms:
         a, b = candidates[term] + 0.5, elsewhere.get(term, 0) + 0.5
-        odds = np.log(a / (toxic + PRIOR + 1)) - np.log(b / (other + 1))
+        assumed = PRIOR_OTHER if term in INSULTS else 0
+        odds = np.log(a / (toxic + PRIOR + 1)) - np.log(b / (other + assumed + 1))
         if odds - 2 * np.sqrt(1 / a + 1 / b) > 0 and odds > 2:
             weights[term] = float(odds)
     # Of beginnings of the same words the longest stays that covers nearly all of them.

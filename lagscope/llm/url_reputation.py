@@ -60,20 +60,22 @@ def _shrunk(groups: DataFrame, parents: DataFrame | None = None) -> DataFrame:
     Two sums over all groups settle the prior: they are the only rows that reach the driver."""
     if parents is None:
         total = groups.agg(F.sum("bad"), F.sum("n")).first()
-        groups = groups.withColumn("mean", F.lit(((total[0] or 0) + 0.5) / ((total[1] or 0) + 1)))
+        groups = groups.withColumns({"mean": F.lit(((total[0] or 0) + 0.5) / ((total[1] or 0) + 1)), "known": F.lit((total[1] or 0) + 1.0)})
     else:
         (parent,) = set(parents.columns) & set(groups.columns) - {"n", "bad"}
-        groups = groups.join(parents.select(parent, (F.col("a") / (F.col("a") + F.col("b"))).alias("mean")), parent)
+        total = F.col("a") + F.col("b")
+        groups = groups.join(parents.select(parent, (F.col("a") / total).alias("mean"), total.alias("known")), parent)
     n, binomial = F.col("n"), F.col("mean") * (1 - F.col("mean"))
     # How much the groups' counts vary beyond chance, relative to full agreement within groups.
     over, most = groups.agg(F.sum(F.pow(F.col("bad") - n * F.col("mean"), 2) - n * binomial), F.sum(n * (n - 1) * binomial)).first()
     alike = min(0.5, max(1e-4, over / most)) if most else 0.05
-    strength = 1 / alike - 1
+    # A prior is never surer than what it was estimated from.
+    strength = F.least(F.lit(1 / alike - 1), F.col("known"))
     return groups.select(
         "*",
         (F.col("mean") * strength + F.col("bad")).alias("a"),
         ((1 - F.col("mean")) * strength + n - F.col("bad")).alias("b"),
-    ).drop("mean")
+    ).drop("mean", "known")
 
 
 def reputations(pages: DataFrame) -> DataFrame:
