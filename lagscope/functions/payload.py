@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A workload code is one to nine ASCII digits, so it always fits in an INT.
-CODE_PATTERN = r"^[0-9]{1,9}$"
+CODE_PATTERN = r"\A[0-9]{1,9}\z"
 
 
 def payload_fields(text: Column) -> dict[str, Column]:

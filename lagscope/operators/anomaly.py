@@ -83,21 +83,16 @@ def level_shifts(series: DataFrame, span: int = 6, min_z: float = 4.0, floor_ms:
     )
 
 
-def linear_forecast(hourly: DataFrame, horizon_hours: int = 6, history_hours: int = 48) -> DataFrame:
+def linear_forecast(hourly: DataFrame, horizon_hours: int = 6) -> DataFrame:
     """Forecast each topic's hourly mean latency for the next hours.
 
     Fits an ordinary least-squares line of mean latency against time over the
-    topic's last ``history_hours`` hours with pairs, then extends it
+    topic's hours with pairs, then extends it
     ``horizon_hours`` hours past the topic's last hour.  The band is the fit
     plus or minus twice the residual standard deviation.
     """
     t_hours = (F.unix_micros("window_start") / F.lit(MICROS_PER_HOUR)).alias("t")
-    recent = Window.partitionBy("sink_topic").orderBy(F.desc("window_start"))
-    history = (
-        hourly.withColumn("_age", F.row_number().over(recent))
-        .where(F.col("_age") <= history_hours)
-        .select("sink_topic", t_hours, "mean_ms")
-    )
+    history = hourly.select("sink_topic", t_hours, "mean_ms")
     fit = history.groupBy("sink_topic").agg(
         F.regr_slope("mean_ms", "t").alias("slope"),
         F.regr_intercept("mean_ms", "t").alias("intercept"),

@@ -29,23 +29,26 @@ def _runs(spark: SparkSession, tables_dir: str) -> list[dict]:
     return runs
 
 
-def job_end_to_end(spark: SparkSession, tables_dir: str, seconds: float = 5.0, width_seconds: int = 1) -> DataFrame:
-    """Produce every run's workload live for ``seconds``, relay it topic ->
-    table -> topic, monitor latencies as they flow and return the dashboard
-    series: samples and average latency per ``width_seconds`` bucket of
-    write time."""
+def job_end_to_end(spark: SparkSession, tables_dir: str, run_id: int | None = None, width_seconds: int = 1) -> DataFrame:
+    """Produce one run's workload live for its whole configured length, relay
+    it topic -> table -> topic, monitor latencies as they flow and return the
+    dashboard series: samples and average latency per ``width_seconds`` bucket
+    of write time.  Without ``run_id`` it is the shortest run."""
+    runs = [r for r in _runs(spark, tables_dir) if run_id is None or r["run_id"] == run_id]
+    run = min(runs, key=lambda r: (r["seconds"], r["run_id"]))
     live = LivePipeline(spark, new_work_dir(spark, "end-to-end"))
-    live.run(_runs(spark, tables_dir), seconds)
+    live.run([run], run["seconds"])
     return average_over_time(live.samples(), width_seconds * 1_000_000)
 
 
 def rate_ramp_search(
-    spark: SparkSession, tables_dir: str, bound_ms: float = 5000.0, seconds_per_step: float = 4.0
+    spark: SparkSession, tables_dir: str, bound_ms: float = 5000.0, seconds_per_step: float = 10.0
 ) -> DataFrame:
     """Raise the producer rate through the configured rates of the benchmark
     runs, ascending, against a fresh relay each step, until p99 latency
-    exceeds ``bound_ms``.  One row per step; ``sustained`` is false on the
-    step that broke the bound, and the highest sustained rate is the answer."""
+    exceeds ``bound_ms`` or the producer falls behind its rate.  One row per
+    step; ``sustained`` is false on the step that failed, and the highest
+    sustained rate is the answer."""
     runs = _runs(spark, tables_dir)
     template = min(runs, key=lambda r: (r["rows_per_second"], r["run_id"]))
     rates = [r["rows_per_second"] for r in runs]

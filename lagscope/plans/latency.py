@@ -48,17 +48,11 @@ def latency_percentiles(spark: SparkSession, tables_dir: str, percentiles=(0.5,
     return stats
 
 
-# The batch report in Spark SQL.  ``{source}`` and ``{sink}`` are the two
-# topics' observations (timestamp, key text), passed as DataFrame parameters.
-LATENCY_REPORT_SPARK_SQL = """
-WITH latency_table AS (
-  SELECT source.key AS key,
-         (unix_micros(sink.timestamp) - unix_micros(source.timestamp)) div 1000 AS latency
-  FROM {source} AS source JOIN {sink} AS sink ON source.key = sink.key
-),
-counted AS (SELECT latency, count(*) AS n FROM latency_table GROUP BY latency)
-SELECT CASE WHEN sum(n) > 0 THEN percentile(latency, array(0.5, 0.99), n) END AS p50_p99_ms
-FROM counted
+# Spark SQL over the matched pairs: equal latencies are counted first, so the
+# exact percentile sees one row per distinct millisecond.
+REPORT_OVER_PAIRS = """
+SELECT percentile(latency, array(0.5, 0.99), pairs) AS p50_p99_ms
+FROM (SELECT latency, count(*) AS pairs FROM {matched} GROUP BY latency)
 """
 
 
@@ -69,13 +63,8 @@ def observations(topic: DataFrame) -> DataFrame:
 
 
 def latency_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The batch report written as Spark SQL over named observations and
-    latencies; the plan is the same one the DataFrame API builds."""
-    return spark.sql(
-        LATENCY_REPORT_SPARK_SQL,
-        source=observations(source_topic(spark, tables_dir)),
-        sink=observations(sink_topic(spark, tables_dir)),
-    )
+    """The batch report as Spark SQL over the matched pairs, hot keys split as in every match."""
+    return spark.sql(REPORT_OVER_PAIRS, matched=topic_pairs(spark, tables_dir))
 
 
 def observe_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,10 +166,10 @@ def latency_changepoints(
     return anomaly.level_shifts(series, span, min_z)
 
 
-def latency_forecast(spark: SparkSession, tables_dir: str, horizon_hours: int = 6, history_hours: int = 48) -> DataFrame:
+def latency_forecast(spark: SparkSession, tables_dir: str, horizon_hours: int = 6) -> DataFrame:
     """Linear-trend forecast of each sink topic's hourly mean latency."""
     hourly = anomaly.hourly_means(topic_pairs(spark, tables_dir))
-    return anomaly.linear_forecast(hourly, horizon_hours, history_hours)
+    return anomaly.linear_forecast(hourly, horizon_hours)
 
 
 def approx_latency_percentiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:

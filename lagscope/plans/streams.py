@@ -9,6 +9,7 @@ the replay ends are finished from the operator's batch twin.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,12 +88,14 @@ def windowed_latency_stream(spark: SparkSession, tables_dir: str, max_latency_se
     query = run_available(writer)
     mark = final_watermark(query)
     bsrc, bsnk = _snapshots(spark, tables_dir)
-    slack = max_latency_seconds + 120
+    # After the join the windows' watermark trails the query's by the latency bound.
+    slack = 2 * max_latency_seconds + 120
     tail = live.windowed_latency(
         bounded_pairs(live.after(bsrc, "timestamp", mark, slack), live.after(bsnk, "timestamp", mark, slack), max_latency_seconds)
     )
     if mark is not None:
-        tail = tail.where(F.col("window_start") + F.expr("INTERVAL 1 MINUTE") > F.lit(mark))
+        closed = F.lit(mark) - F.make_dt_interval(secs=F.lit(max_latency_seconds))
+        tail = tail.where(F.col("window_start") + F.expr("INTERVAL 1 MINUTE") > closed)
     return _finish(spark, path, out.schema, tail, ["window_start", "sink_topic"])
 
 
@@ -162,7 +165,10 @@ def job_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = f"{base}/store"
     try:
         return store.read_by_day(spark, stored).select("key", "latency", "epoch_id", "time")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # Without any pair the monitor never wrote a store.
         schema = "key string, latency bigint, epoch_id int, time timestamp"
         return spark.createDataFrame([], schema)
 

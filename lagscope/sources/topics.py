@@ -99,7 +99,8 @@ def _publish_batch(path: str, fmt: str):
     """foreachBatch callback that appends one micro-batch to a file-backed topic.
 
     Each batch lands in its own sub-folder, overwritten when the batch is
-    replayed after a failure, so a retry never publishes a message twice.
+    replayed after a failure, so a snapshot holds every message once.  A stream
+    that already read the folder sees a replayed batch as new messages.
     partition is the Spark partition that wrote the row, offset increases
     within it across batches, and the timestamp is the write time.
     """

@@ -121,6 +121,10 @@ def step_run(template: dict, rate: int, seconds: float, run_id: int) -> dict:
     return run
 
 
+#: Share of a step's nominal messages that must arrive; the first second has no full batch.
+DELIVERED = 0.8
+
+
 def ramp_rates(
     spark: SparkSession,
     base: str,
@@ -131,14 +135,15 @@ def ramp_rates(
     seed: int = 7,
 ) -> list[dict]:
     """Measure a fresh relay at each rate in ascending order; stop after the
-    first step whose p99 exceeds ``bound_ms``.  Returns one record per step."""
+    first step whose p99 exceeds ``bound_ms`` or whose rate was not delivered.  Returns one record per step."""
     steps = []
     for i, rate in enumerate(sorted(set(int(r) for r in rates))):
         live = LivePipeline(spark, f"{base}/step-{i:03d}")
         live.run([step_run(template, rate, seconds_per_step, i)], seconds_per_step, seed)
         stats = latency_stats(live.pairs(), (), (0.5, 0.99), with_mean=False).collect()[0]
         p99 = stats["p99_ms"]
-        ok = p99 is not None and p99 <= bound_ms
+        # A rate that was not really delivered says nothing about the relay.
+        ok = p99 is not None and p99 <= bound_ms and stats["pairs"] >= DELIVERED * rate * seconds_per_step
         steps.append({"step": i, "rows_per_second": rate, "pairs": int(stats["pairs"]), "p50_ms": stats["p50_ms"], "p99_ms": p99, "sustained": ok})
         if not ok:
             break
