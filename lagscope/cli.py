@@ -3,7 +3,9 @@
     python -m lagscope job_report /data/bench
     python -m lagscope latency_by_sink_topic /data/bench --out /data/reports/by_topic
 
-Without ``--out`` the result is shown (``--rows`` rows); with it the result
+    python -m lagscope job_generate /data/bench --set run_id=10000 --set work_dir=/data/live
+
+``--set`` gives a job's own parameters.  Without ``--out`` the result is shown (``--rows`` rows); with it the result
 is written as Parquet (or ``--format``).  Settings such as the master and the
 checkpoint folder come from the usual Spark configuration.
 """
@@ -36,6 +38,17 @@ def jobs() -> dict:
     return found
 
 
+def parameter(text: str) -> tuple[str, object]:
+    """NAME=VALUE as name and value; numbers become numbers."""
+    name, _, value = text.partition("=")
+    for kind in (int, float):
+        try:
+            return name, kind(value)
+        except ValueError:
+            pass
+    return name, value
+
+
 def main(argv: list[str] | None = None) -> None:
     registry = jobs()
     parser = argparse.ArgumentParser(prog="lagscope", description="Run a lagscope job over a folder of tables.")
@@ -44,6 +57,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result here instead of showing it")
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--rows", type=int, default=20)
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     args = parser.parse_args(argv)
     spark = (
         SparkSession.builder.appName(f"lagscope-{args.job}")
@@ -51,7 +65,7 @@ def main(argv: list[str] | None = None) -> None:
         .config("spark.sql.adaptive.enabled", "true")
         .getOrCreate()
     )
-    result = registry[args.job](spark, args.tables_dir)
+    result = registry[args.job](spark, args.tables_dir, **dict(parameter(text) for text in args.set))
     if args.out:
         result.write.mode("errorifexists").format(args.format).save(args.out)
     else:

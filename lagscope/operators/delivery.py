@@ -118,7 +118,9 @@ def key_multiplicity(ledger: DataFrame) -> DataFrame:
 def repeated_keys(topic: DataFrame, topic_name: str = "topic") -> DataFrame:
     """(topic, key) groups with two or more rows: copies, tombstones, first
     and last timestamps, the spread between them and distinct payloads."""
-    rows = topic.where(F.col("key").isNotNull())
+    # Payloads of 32 bytes or more are told apart by their digest, so long ones are not shuffled.
+    payload = F.when(F.octet_length("value") < 32, F.col("value")).otherwise(F.unhex(F.sha2("value", 256)))
+    rows = topic.where(F.col("key").isNotNull()).select("topic", "key", "timestamp", payload.alias("value"))
     agg = rows.groupBy("topic", "key").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count(F.when(F.col("value").isNull(), 1)).alias("tombstones"),

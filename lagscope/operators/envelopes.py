@@ -92,13 +92,22 @@ def envelope_validation(rows: DataFrame, group_cols: list[str], chunk: int = DEF
     """Per group: rows, null keys, tombstones, keys that are not UTF-8, late
     rows and repeated (partition, offset) positions."""
     part_cols = group_cols + ["partition"]
-    scanned = prior_max_timestamp(rows, part_cols, chunk, with_repeats=True)
     key = F.col("key")
+    # Flags stand in for keys and payloads, so neither is shuffled or sorted.
+    flags = rows.select(
+        *part_cols,
+        "offset",
+        "timestamp",
+        key.isNull().alias("_no_key"),
+        F.col("value").isNull().alias("_no_value"),
+        (key.isNotNull() & ~F.is_valid_utf8(key)).alias("_bad_key"),
+    )
+    scanned = prior_max_timestamp(flags, part_cols, chunk, with_repeats=True)
     return scanned.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(key.isNull(), 1)).alias("null_keys"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("null_values"),
-        F.count(F.when(key.isNotNull() & ~F.is_valid_utf8(key), 1)).alias("bad_utf8_keys"),
+        F.count(F.when(F.col("_no_key"), 1)).alias("null_keys"),
+        F.count(F.when(F.col("_no_value"), 1)).alias("null_values"),
+        F.count(F.when(F.col("_bad_key"), 1)).alias("bad_utf8_keys"),
         F.count(F.when(F.col("timestamp") < F.col("prior_max"), 1)).alias("late_rows"),
         F.count(F.when(F.col("repeat"), 1)).alias("repeated_offsets"),
     )

@@ -9,8 +9,8 @@ network, never one row per distinct key.
 
 Error bound: in a partition, subtracting the (counters + 1)-th largest count d
 from every kept count loses at most d <= n_p / (counters + 1) of any key.
-The merged summary holds at most ``counters`` rows per partition and group,
-so the per-group totals are a window over a bounded table.
+The summaries are written to the working folder once, so that totals per group
+are an ordinary aggregate and no task ever holds all summaries of a group.
 Adding the total D of those subtractions back gives an estimate between the
 true count and the true count plus D <= rows / (counters + 1).
 """
@@ -22,10 +22,12 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lagscope.sources.storage import new_work_dir
+
 _SUMMARY = T.StructType(
     [
         T.StructField("g", T.StringType()),
@@ -87,15 +89,15 @@ def heavy_hitters(rows: DataFrame, group_cols: list[str], min_share: float = 0.0
     """
     sep = "\u0000"
     packed = rows.select(F.concat_ws(sep, *[F.col(c) for c in group_cols]).alias("g"), F.col("key"))
-    summary = packed.mapInPandas(_summaries(counters), _SUMMARY)
-    merged = summary.groupBy("g", "kind", "key").agg(F.sum("n").alias("n"))
-    per_group = Window.partitionBy("g")
-    est = (
-        merged.withColumn("_total", F.sum(F.when(F.col("kind") == "t", F.col("n"))).over(per_group))
-        .withColumn("_slack", F.coalesce(F.sum(F.when(F.col("kind") == "d", F.col("n"))).over(per_group), F.lit(0)))
-        .where(F.col("kind") == "c")
-        .withColumn("est_rows", F.col("n") + F.col("_slack"))
+    path = new_work_dir(rows.sparkSession, "key-summaries")
+    packed.mapInPandas(_summaries(counters), _SUMMARY).write.parquet(path)
+    summary = rows.sparkSession.read.schema(_SUMMARY).parquet(path)
+    totals = summary.where("kind <> 'c'").groupBy("g").agg(
+        F.sum(F.when(F.col("kind") == "t", F.col("n"))).alias("_total"),
+        F.sum(F.when(F.col("kind") == "d", F.col("n"))).alias("_slack"),
     )
+    counts = summary.where("kind = 'c'").groupBy("g", "key").agg(F.sum("n").alias("n"))
+    est = counts.join(totals, "g").withColumn("est_rows", F.col("n") + F.col("_slack"))
     hits = est.where(F.col("est_rows") >= F.lit(min_share) * F.col("_total"))
     parts = F.split(F.col("g"), sep)
     return hits.select(*[parts[i].alias(c) for i, c in enumerate(group_cols)], "key", "est_rows")

@@ -37,7 +37,7 @@ def job_end_to_end(spark: SparkSession, tables_dir: str, run_id: int | None = No
     runs = [r for r in _runs(spark, tables_dir) if run_id is None or r["run_id"] == run_id]
     run = min(runs, key=lambda r: (r["seconds"], r["run_id"]))
     live = LivePipeline(spark, new_work_dir(spark, "end-to-end"))
-    live.run([run], run["seconds"])
+    live.run([run])
     return average_over_time(live.samples(), width_seconds * 1_000_000)
 
 

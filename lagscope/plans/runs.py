@@ -12,6 +12,9 @@ from lagscope.operators import workload as W
 from lagscope.operators.latency import latency_counts, latency_stats
 from lagscope.operators.matching import match_pairs
 from lagscope.plans.tables import sink_topic, source_topic, table
+from lagscope.sources.storage import new_work_dir
+from lagscope.sources.topics import read_topic
+from lagscope.streaming.generate import publish_run
 
 
 def bench_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,13 +196,27 @@ def workload_messages(runs: DataFrame, seed: int = 7) -> DataFrame:
     return ids.select("run_id", "id", msg["key"].alias("key"), msg["value"].alias("value"))
 
 
-def job_generate(spark: SparkSession, tables_dir: str, seed: int = 7) -> DataFrame:
-    """Every run's published messages (run_id, id, key, value).
+def job_generate(
+    spark: SparkSession, tables_dir: str, run_id: int | None = None, work_dir: str | None = None, seed: int = 7
+) -> DataFrame:
+    """Published messages (run_id, id, key, value).
 
-    The live producer (``lagscope.streaming.generate``) publishes the same
-    rows at each run's rate; this is their batch form for checking a run.
+    With ``run_id`` that run is published live, at its rate and up to its
+    last id, to the topic folder ``<work_dir>/topic``; after a stop, the same
+    ``work_dir`` continues it.  Without, the result is what all runs publish,
+    made in one batch: live they take as long as they are configured to.
     """
-    return workload_messages(bench_runs(spark, tables_dir), seed)
+    runs = bench_runs(spark, tables_dir)
+    if run_id is None:
+        return workload_messages(runs, seed)
+    run = runs.where(F.col("run_id") == run_id).first()
+    if run is None:
+        raise ValueError(f"no run {run_id}")
+    base = work_dir or new_work_dir(spark, "generate")
+    publish_run(spark, run.asDict(), f"{base}/checkpoint", topic_path=f"{base}/topic", seed=seed)
+    row_id = F.col("offset") * max(run["partitions"], 1) + F.col("partition")
+    text = [F.col(c).cast("string").alias(c) for c in ("key", "value")]
+    return read_topic(spark, f"{base}/topic").select(F.lit(run["run_id"]).alias("run_id"), row_id.alias("id"), *text)
 
 
 def loss_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:

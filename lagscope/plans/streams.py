@@ -1,15 +1,17 @@
 """Streaming jobs run over a bounded replay of the topic tables.
 
 Each function replays the tables as file streams (each read whole in one
-micro-batch), runs the live job to completion with ``availableNow`` into a
-fresh folder under the session's working folder, and returns the written
-result as a DataFrame.  Windows and state the watermark has not closed when
+micro-batch), runs the live job to completion with ``availableNow`` and
+returns the written result as a DataFrame.  ``work_dir`` holds a job's
+checkpoint and output: calling a job again with the same folder resumes it
+with the rows that are new.  Without one it starts in a fresh folder.  Windows and state the watermark has not closed when
 the replay ends are finished from the operator's batch twin.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,11 +20,13 @@ from lagscope.operators.matching import DEFAULT_SKEW, bounded_pairs
 from lagscope.operators.skew import SkewPolicy, find_hot_keys
 from lagscope.plans.tables import stream_files, table_path
 from lagscope.sources import store
-from lagscope.sources.storage import new_work_dir
+from lagscope.sources.storage import exists, new_work_dir
 from lagscope.sources.topics import file_topic_files, read_topic, read_topic_stream
 from lagscope.streaming import firsts, live, monitor, relay, upsert
 from lagscope.streaming.runner import final_watermark, run_available
 
+HOT_KEY_SCHEMA = "key binary, source_salts int, sink_salts int"
+
 
 def _streams(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return (
@@ -39,16 +43,24 @@ def history_hot_keys(spark: SparkSession, tables_dir: str, policy: SkewPolicy =
     """Hot keys of the topics' history with their (source, sink) salt counts,
     found by the batch detection (bounded sample, at most ``2 / hot_share``
     keys).  A stream join that uses them must keep them for the life of its
-    checkpoint; the jobs here start a fresh checkpoint every run."""
+    checkpoint."""
     src, snk = _snapshots(spark, tables_dir)
     hot_src = find_hot_keys(src.where(F.col("key").isNotNull()).select(F.col("key").alias("_k")), "_k", policy)
     hot_snk = find_hot_keys(snk.where(F.col("key").isNotNull()).select(F.col("key").alias("_k")), "_k", policy)
     return {k: (hot_src.get(k, 1), hot_snk.get(k, 1)) for k in set(hot_src) | set(hot_snk)}
 
 
-def _to_files(df: DataFrame, name: str, spark: SparkSession, mode: str = "append"):
-    base = new_work_dir(spark, name)
-    writer = df.writeStream.outputMode(mode).format("parquet").option("path", f"{base}/out").option(
+def _kept_hot_keys(spark: SparkSession, tables_dir: str, base: str) -> dict[bytes, tuple[int, int]]:
+    """The hot keys that the checkpoint under ``base`` was started with, found now if it is new."""
+    path = f"{base}/hot-keys"
+    if not exists(spark, f"{path}/_SUCCESS"):
+        found = [(k, *salts) for k, salts in history_hot_keys(spark, tables_dir).items()]
+        spark.createDataFrame(found, HOT_KEY_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+    return {bytes(r.key): (r.source_salts, r.sink_salts) for r in spark.read.schema(HOT_KEY_SCHEMA).parquet(path).collect()}
+
+
+def _to_files(df: DataFrame, base: str):
+    writer = df.writeStream.outputMode("append").format("parquet").option("path", f"{base}/out").option(
         "checkpointLocation", f"{base}/checkpoint"
     )
     return writer, f"{base}/out"
@@ -60,31 +72,31 @@ def _finish(spark: SparkSession, emitted_path: str, schema: T.StructType, rest:
     return emitted.unionByName(missing)
 
 
-def match_latency_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def match_latency_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream-stream match of both topics without a time limit; keys that
     are hot in the topics' history are spread over several state partitions."""
-    hot = history_hot_keys(spark, tables_dir)
+    base = work_dir or new_work_dir(spark, "match-stream")
     src, snk = _streams(spark, tables_dir)
-    out = live.match_stream(src, snk, hot_keys=hot)
-    writer, path = _to_files(out, "match-stream", spark)
+    out = live.match_stream(src, snk, hot_keys=_kept_hot_keys(spark, tables_dir, base))
+    writer, path = _to_files(out, base)
     run_available(writer)
     return spark.read.schema(out.schema).parquet(path)
 
 
-def bounded_match_stream(spark: SparkSession, tables_dir: str, max_latency_seconds: int = 60, watermark_seconds: int = 10) -> DataFrame:
+def bounded_match_stream(spark: SparkSession, tables_dir: str, max_latency_seconds: int = 60, watermark_seconds: int = 10, work_dir: str | None = None) -> DataFrame:
     """Stream-stream match with watermarks and a 0..max latency bound."""
     src, snk = _streams(spark, tables_dir)
     out = live.bounded_match_stream(src, snk, max_latency_seconds, watermark_seconds)
-    writer, path = _to_files(out, "bounded-match", spark)
+    writer, path = _to_files(out, work_dir or new_work_dir(spark, "bounded-match"))
     run_available(writer)
     return spark.read.schema(out.schema).parquet(path)
 
 
-def windowed_latency_stream(spark: SparkSession, tables_dir: str, max_latency_seconds: int = 60, watermark_seconds: int = 10) -> DataFrame:
+def windowed_latency_stream(spark: SparkSession, tables_dir: str, max_latency_seconds: int = 60, watermark_seconds: int = 10, work_dir: str | None = None) -> DataFrame:
     """Per-minute latency per sink topic over bounded pairs."""
     src, snk = _streams(spark, tables_dir)
     out = live.windowed_latency_stream(src, snk, max_latency_seconds, watermark_seconds)
-    writer, path = _to_files(out, "windowed-latency", spark)
+    writer, path = _to_files(out, work_dir or new_work_dir(spark, "windowed-latency"))
     query = run_available(writer)
     mark = final_watermark(query)
     bsrc, bsnk = _snapshots(spark, tables_dir)
@@ -99,11 +111,11 @@ def windowed_latency_stream(spark: SparkSession, tables_dir: str, max_latency_se
     return _finish(spark, path, out.schema, tail, ["window_start", "sink_topic"])
 
 
-def throughput_stream(spark: SparkSession, tables_dir: str, watermark_seconds: int = 10) -> DataFrame:
+def throughput_stream(spark: SparkSession, tables_dir: str, watermark_seconds: int = 10, work_dir: str | None = None) -> DataFrame:
     """Messages per minute on every topic, from the two topic streams."""
     src, snk = _streams(spark, tables_dir)
     out = live.throughput(src, snk, watermark_seconds)
-    writer, path = _to_files(out, "throughput", spark)
+    writer, path = _to_files(out, work_dir or new_work_dir(spark, "throughput"))
     query = run_available(writer)
     mark = final_watermark(query)
     bsrc, bsnk = _snapshots(spark, tables_dir)
@@ -113,11 +125,11 @@ def throughput_stream(spark: SparkSession, tables_dir: str, watermark_seconds: i
     return _finish(spark, path, out.schema, tail, ["side", "topic", "minute_start"])
 
 
-def undelivered_stream(spark: SparkSession, tables_dir: str, max_latency_seconds: int = 60, watermark_seconds: int = 10) -> DataFrame:
+def undelivered_stream(spark: SparkSession, tables_dir: str, max_latency_seconds: int = 60, watermark_seconds: int = 10, work_dir: str | None = None) -> DataFrame:
     """Source messages with no sink arrival of the same key within the bound."""
     src, snk = _streams(spark, tables_dir)
     out = live.undelivered(src, snk, max_latency_seconds, watermark_seconds)
-    writer, path = _to_files(out, "undelivered", spark)
+    writer, path = _to_files(out, work_dir or new_work_dir(spark, "undelivered"))
     query = run_available(writer)
     mark = final_watermark(query)
     bsrc, bsnk = _snapshots(spark, tables_dir)
@@ -128,71 +140,70 @@ def undelivered_stream(spark: SparkSession, tables_dir: str, max_latency_seconds
     return _finish(spark, path, out.schema, tail, ["topic", "partition", "offset"])
 
 
-def producer_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 5, watermark_seconds: int = 10) -> DataFrame:
+def producer_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 5, watermark_seconds: int = 10, work_dir: str | None = None) -> DataFrame:
     """Bursts of producer activity per source topic."""
     src = read_topic_stream(spark, stream_files(tables_dir, "source_topic"))
     out = live.sessions_stream(src, gap_minutes, watermark_seconds)
-    writer, path = _to_files(out, "sessions", spark)
-    run_available(writer)
-    batch = live.sessions_batch(read_topic(spark, table_path(tables_dir, "source_topic")), gap_minutes)
-    return _finish(spark, path, out.schema, batch, ["topic", "session_start"])
+    writer, path = _to_files(out, work_dir or new_work_dir(spark, "sessions"))
+    mark = final_watermark(run_available(writer))
+    tail = live.sessions_batch(read_topic(spark, table_path(tables_dir, "source_topic")), gap_minutes)
+    if mark is not None:
+        tail = tail.where(F.col("session_end") > F.lit(mark))
+    return _finish(spark, path, out.schema, tail, ["topic", "session_start"])
 
 
-def dedup_sink_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dedup_sink_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """First arrival of each key on each sink topic, never emitted twice."""
     snk = read_topic_stream(spark, stream_files(tables_dir, "sink_topic"))
-    base = new_work_dir(spark, "dedup-sink")
+    base = work_dir or new_work_dir(spark, "dedup-sink")
     run_available(firsts.first_arrivals_writer(snk, f"{base}/checkpoint", f"{base}/out"))
     return firsts.read_emitted(spark, f"{base}/out", firsts.FIRST_ARRIVAL_SCHEMA)
 
 
-def first_delivery_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def first_delivery_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """First source write against first sink arrival per key, as a stream."""
     src, snk = _streams(spark, tables_dir)
-    base = new_work_dir(spark, "first-delivery")
+    base = work_dir or new_work_dir(spark, "first-delivery")
     run_available(firsts.first_deliveries_writer(src, snk, f"{base}/checkpoint", f"{base}/out"))
     return firsts.read_emitted(spark, f"{base}/out", firsts.FIRST_DELIVERY_SCHEMA)
 
 
-def job_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+def job_monitor(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Live monitor into the measurement store; returns the stored rows.
     Keys that are hot in the topics' history are spread over several
     join-state partitions."""
-    hot = history_hot_keys(spark, tables_dir)
+    base = work_dir or new_work_dir(spark, "monitor")
+    hot = _kept_hot_keys(spark, tables_dir, base)
     src, snk = _streams(spark, tables_dir)
-    base = new_work_dir(spark, "monitor")
     run_available(monitor.monitor_writer(src, snk, f"{base}/checkpoint", f"{base}/store", hot_keys=hot))
-    stored = f"{base}/store"
-    try:
-        return store.read_by_day(spark, stored).select("key", "latency", "epoch_id", "time")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        # Without any pair the monitor never wrote a store.
-        schema = "key string, latency bigint, epoch_id int, time timestamp"
-        return spark.createDataFrame([], schema)
-
-
-def job_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Relay the source topic into the append-only relay table."""
-    base = new_work_dir(spark, "ingest")
+    if not exists(spark, f"{base}/store"):  # without any pair the monitor never wrote a store
+        return spark.createDataFrame([], "key string, latency bigint, epoch_id int, time timestamp")
+    return store.read_by_day(spark, f"{base}/store").select("key", "latency", "epoch_id", "time")
+
+
+def job_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None, table_name: str | None = None) -> DataFrame:
+    """Append the source topic to the relay table, a catalog table that is
+    created if absent.  Without ``table_name`` it is named after the job's folder."""
+    base = work_dir or new_work_dir(spark, "ingest")
+    name = table_name or f"relay_{zlib.crc32(base.encode()):08x}"
     src = read_topic_stream(spark, stream_files(tables_dir, "source_topic"))
-    run_available(relay.ingest_writer(src, f"{base}/checkpoint", f"{base}/table"))
-    return spark.read.schema(relay.RELAY_SCHEMA).parquet(f"{base}/table")
+    query = relay.start_ingest_table(src, f"{base}/checkpoint", name, table_path=f"{base}/table", trigger={"availableNow": True})
+    query.awaitTermination()
+    return spark.read.table(name)
 
 
-def job_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+def job_publish(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish relay table rows to a sink topic; returns (key, value) published."""
-    base = new_work_dir(spark, "publish")
+    base = work_dir or new_work_dir(spark, "publish")
     rows = relay.read_table_stream(spark, stream_files(tables_dir, "relay_rows"))
     run_available(relay.publish_writer(rows, f"{base}/checkpoint", f"{base}/topic"))
     published = read_topic(spark, file_topic_files(f"{base}/topic"))
     return published.select("key", F.col("value").cast("string").alias("value"))
 
 
-def job_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
+def job_relay(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Source topic -> relay table -> sink topic, as two chained streams."""
-    base = new_work_dir(spark, "relay")
+    base = work_dir or new_work_dir(spark, "relay")
     src = read_topic_stream(spark, stream_files(tables_dir, "source_topic"))
     run_available(relay.ingest_writer(src, f"{base}/ingest-checkpoint", f"{base}/table"))
     rows = relay.read_table_stream(spark, f"{base}/table")
@@ -201,9 +212,9 @@ def job_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return published.select("key", F.col("value").cast("string").alias("value"))
 
 
-def relay_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def relay_upsert(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the source topic stream into a table keyed by message key."""
-    base = new_work_dir(spark, "upsert")
+    base = work_dir or new_work_dir(spark, "upsert")
     src = read_topic_stream(spark, stream_files(tables_dir, "source_topic"))
     run_available(upsert.upsert_writer(src, f"{base}/checkpoint", f"{base}/table"))
     return upsert.read_upserted(spark, f"{base}/table")

@@ -14,13 +14,14 @@ import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from lagscope.operators.latency import latency_stats
 from lagscope.operators.matching import match_pairs
 from lagscope.sources import store
 from lagscope.sources.topics import file_topic_files, read_topic, read_topic_stream
 from lagscope.streaming import monitor, relay
-from lagscope.streaming.generate import producer_writer
+from lagscope.streaming.generate import finish_runs, producer_writer
 
 
 @dataclass
@@ -45,11 +46,11 @@ class LivePipeline:
     def store_path(self) -> str:
         return f"{self.base}/store"
 
-    def start_producers(self, runs: list[dict], seed: int = 7) -> list:
+    def start_producer(self, runs: list[dict], seed: int = 7) -> StreamingQuery:
         writer = producer_writer(self.spark, runs, f"{self.base}/checkpoints/produce", self.source_files, seed)
-        producers = [writer.trigger(processingTime=self.trigger).start()]
-        self.queries += producers
-        return producers
+        producer = writer.start()
+        self.queries.append(producer)
+        return producer
 
     def start_relay_and_monitor(self) -> list:
         """Start ingest, publish and monitor.  A stream over a folder needs a
@@ -88,15 +89,16 @@ class LivePipeline:
             time.sleep(0.5)
         raise TimeoutError(f"no files matched {pattern}")
 
-    def run(self, runs: list[dict], seconds: float, seed: int = 7) -> None:
-        """Produce for ``seconds`` while relaying and monitoring, then drain."""
+    def run(self, runs: list[dict], seed: int = 7) -> float:
+        """Produce every message of the runs while relaying and monitoring,
+        then drain.  Returns the seconds that producing took."""
         try:
-            producers = self.start_producers(runs, seed)
+            begun = time.monotonic()
+            producer = self.start_producer(runs, seed)
             self._wait_for_files(f"{self.source_files}/*.parquet")
             stages = self.start_relay_and_monitor()
-            time.sleep(seconds)
-            for q in producers:
-                q.stop()
+            finish_runs(producer, max(int(run["rows"]) for run in runs))
+            took = time.monotonic() - begun
             for q in stages:
                 q.processAllAvailable()
         finally:
@@ -106,6 +108,7 @@ class LivePipeline:
         for q in self.queries:
             if q.exception() is not None:
                 raise RuntimeError(f"live query failed: {q.exception()}")
+        return took
 
     def samples(self) -> DataFrame:
         return store.read_by_day(self.spark, self.store_path).select(*store.SAMPLE_COLUMNS)
@@ -121,8 +124,8 @@ def step_run(template: dict, rate: int, seconds: float, run_id: int) -> dict:
     return run
 
 
-#: Share of a step's nominal messages that must arrive; the first second has no full batch.
-DELIVERED = 0.8
+#: Seconds that starting the first and finishing the last batch of a step may add to its length.
+START_SECONDS = 5.0
 
 
 def ramp_rates(
@@ -139,11 +142,11 @@ def ramp_rates(
     steps = []
     for i, rate in enumerate(sorted(set(int(r) for r in rates))):
         live = LivePipeline(spark, f"{base}/step-{i:03d}")
-        live.run([step_run(template, rate, seconds_per_step, i)], seconds_per_step, seed)
+        took = live.run([step_run(template, rate, seconds_per_step, i)], seed)
         stats = latency_stats(live.pairs(), (), (0.5, 0.99), with_mean=False).collect()[0]
         p99 = stats["p99_ms"]
-        # A rate that was not really delivered says nothing about the relay.
-        ok = p99 is not None and p99 <= bound_ms and stats["pairs"] >= DELIVERED * rate * seconds_per_step
+        # A producer that fell behind its rate says nothing about the relay.
+        ok = p99 is not None and p99 <= bound_ms and took <= 1.1 * seconds_per_step + START_SECONDS
         steps.append({"step": i, "rows_per_second": rate, "pairs": int(stats["pairs"]), "p50_ms": stats["p50_ms"], "p99_ms": p99, "sustained": ok})
         if not ok:
             break

@@ -1,18 +1,20 @@
 """The load producer: publish a run's workload as a rate-limited stream.
 
-The ``rate`` source emits sequential ids at ``rows_per_second`` over
-``partitions`` partitions; its offsets are checkpointed, so a restarted run
-continues with the next id.  Ids at or past the run's nominal ``rows`` are
-not published.  The generator columns are the same hash-based draws as the
-batch generator, so a stream and a batch of one run hold the same messages.
+Every micro-batch holds one second of a run's messages, and one batch starts
+each second, so a run never exceeds its rate: a slow or restarted producer
+goes on with the next id instead of catching up.  A run ends with its last id.
+The generator columns are the same hash-based draws as the batch generator, so
+a stream and a batch of one run hold the same messages.
 """
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lagscope.operators import workload as W
 from lagscope.sources.topics import write_topic_stream
@@ -25,8 +27,8 @@ def workload_stream(spark: SparkSession, run: dict, seed: int = 7) -> DataFrame:
     producer partition is id mod partitions and the offset counts that
     partition's messages, so the stream can go straight to a file sink."""
     rate = (
-        spark.readStream.format("rate")
-        .option("rowsPerSecond", int(run["rows_per_second"]))
+        spark.readStream.format("rate-micro-batch")
+        .option("rowsPerBatch", int(run["rows_per_second"]))
         .option("numPartitions", int(run["partitions"]))
         .load()
     )
@@ -72,9 +74,25 @@ def producer_writer(spark: SparkSession, runs: list[dict], checkpoint: str, topi
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
         .option("path", topic_path)
+        .trigger(processingTime="1 second")
     )
 
 
+def finish_runs(query: StreamingQuery, rows: int) -> None:
+    """Wait until every source of a producer query has passed its ``rows`` ids, then stop the query."""
+    try:
+        while not query.awaitTermination(0.2):
+            progress = query.lastProgress
+            if progress is not None:
+                ends = [source["endOffset"] for source in json.loads(progress.json)["sources"]]
+                if all(end and end["offset"] >= rows for end in ends):
+                    break
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise RuntimeError(f"producer failed: {query.exception()}")
+
+
 def publish_run(
     spark: SparkSession,
     run: dict,
@@ -83,23 +101,12 @@ def publish_run(
     fmt: str = "parquet",
     options=None,
     seed: int = 7,
-    seconds: float | None = None,
-    trigger: dict | None = None,
 ) -> None:
-    """Publish one run to its source topic for its configured seconds, then
-    stop this run's query (and only it)."""
+    """Publish one run to its source topic at its rate, up to its last id.
+    After a stop, the same checkpoint continues with the next id."""
     if fmt == "kafka":
         messages = workload_stream(spark, run, seed).select("key", "value", F.lit(run["source_topic"]).alias("topic"))
-        writer = write_topic_stream(messages, checkpoint, fmt=fmt, options=options)
+        writer = write_topic_stream(messages, checkpoint, fmt=fmt, options=options).trigger(processingTime="1 second")
     else:
         writer = producer_writer(spark, [run], checkpoint, topic_path, seed)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    query = writer.start()
-    try:
-        query.awaitTermination(float(seconds if seconds is not None else run["seconds"]))
-        if query.exception() is not None:
-            raise RuntimeError(f"generator failed: {query.exception()}")
-    finally:
-        if query.isActive:
-            query.stop()
+    finish_runs(writer.start(), int(run["rows"]))

@@ -2,14 +2,16 @@
 idempotent sinks."""
 
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
 from lagscope.operators.matching import match_pairs
+from lagscope.plans import streams
 from lagscope.sources import store
 from lagscope.sources.topics import TOPIC_SCHEMA, file_topic_files, read_topic, read_topic_stream
 from lagscope.streaming import firsts, live, monitor, relay, upsert
-from lagscope.streaming.generate import publish_run
+from lagscope.streaming.generate import producer_writer, publish_run
 from lagscope.streaming.runner import run_available
 from tests.rows import topic_rows
 
@@ -89,8 +91,7 @@ def test_stream_equals_batch_for_any_split(spark, sf0001):
         s = [tuple(r) for r in src.where(F.pmod(F.col("offset"), F.lit(3)) == (2 - part)).collect()]
         k = [tuple(r) for r in snk.where(F.pmod(F.col("offset"), F.lit(3)) == part).collect()]
         feed.add([(r[0], r[1], r[2], r[3], r[4], int(r[5].timestamp() * 1e6)) for r in s], [(r[0], r[1], r[2], r[3], r[4], int(r[5].timestamp() * 1e6)) for r in k])
-        streams = feed.streams()
-        _run(live.match_stream(*streams), out)
+        _run(live.match_stream(*feed.streams()), out)
     streamed = spark.read.parquet(f"{out}/out").select("key", "source_offset", "sink_offset", "latency")
     batch = match_pairs(src, snk).select("key", "source_offset", "sink_offset", "latency")
     assert streamed.count() == batch.count()
@@ -172,27 +173,46 @@ def test_upsert_latest_wins_and_tombstone_deletes(spark):
     assert got == [(b"a", "v2"), (b"c", "v1")]
 
 
-def test_generator_stream_publishes_run(spark):
+def test_producer_continues_after_a_stop_without_a_burst(spark):
+    from lagscope.plans.runs import workload_messages
+
     base = tempfile.mkdtemp(prefix="lagscope-gen-")
-    run = dict(run_id=9, source_topic="lt.in.test", key_prefix="g-", rows=40, rows_per_second=20, partitions=2,
-               seconds=4, code1_min=1, code1_max=3, code2_values=["on", "off"], null_fraction=0.5)
-    publish_run(spark, run, f"{base}/cp", topic_path=f"{base}/topic", seconds=4, trigger={"processingTime": "1 second"})
+    # Made-up settings of a short run.
+    run = dict(run_id=9, source_topic="lt.in.test", key_prefix="g-", rows=110, rows_per_second=20, partitions=2,
+               seconds=6, code1_min=1, code1_max=3, code2_values=["on", "off"], null_fraction=0.5)
+    first = producer_writer(spark, [run], f"{base}/cp", f"{base}/topic").start()
+    while first.lastProgress is None:
+        time.sleep(0.1)
+    first.stop()
+    time.sleep(3)
+    publish_run(spark, run, f"{base}/cp", topic_path=f"{base}/topic")
     got = read_topic(spark, f"{base}/topic")
     rows = got.select(F.col("key").cast("string").alias("k"), F.col("value").cast("string").alias("v")).collect()
-    assert rows and all(r.k.startswith("g-") for r in rows)
-    ids = [int(r.k[2:]) for r in rows]
-    assert len(ids) == len(set(ids)) and max(ids) < 40
-    assert all(r.v.split("-")[0] in {"1", "2", "3"} for r in rows)
-    positions = got.select("partition", "offset").distinct().count()
-    assert positions == got.count() and {r.partition for r in got.select("partition").collect()} <= {0, 1}
-    from lagscope.plans.runs import workload_messages
-
     runs_df = spark.createDataFrame(
         [tuple(run[c] for c in ["run_id", "key_prefix", "rows", "code1_min", "code1_max", "code2_values", "null_fraction"])],
         "run_id long, key_prefix string, rows long, code1_min int, code1_max int, code2_values array<string>, null_fraction double",
     )
-    batch = {(r.key, r.value) for r in workload_messages(runs_df, seed=7).collect()}
-    assert {(r.k, r.v) for r in rows} <= batch
+    assert sorted((r.k, r.v) for r in rows) == sorted((r.key, r.value) for r in workload_messages(runs_df, seed=7).collect())
+    assert max(r["count"] for r in got.groupBy("timestamp").count().collect()) <= 20
+    assert got.select("partition", "offset").distinct().count() == 110
+
+
+def test_jobs_resume_in_their_folder(spark, sf0001):
+    """A second call adds the rows that came since; the result is that of one call over everything."""
+    tables = tempfile.mkdtemp(prefix="lagscope-tables-")
+    topics = {name: read_topic(spark, f"{sf0001}/{name}.parquet") for name in ("source_topic", "sink_topic")}
+    jobs = ["bounded_match_stream", "windowed_latency_stream", "throughput_stream", "undelivered_stream", "producer_sessions",
+            "match_latency_stream", "job_ingest"]
+    folders = {name: tempfile.mkdtemp(prefix=f"lagscope-{name}-") for name in jobs}
+    cut = F.lit("2026-03-10 00:00:00").cast("timestamp")
+    for part in (F.col("timestamp") < cut, F.col("timestamp") >= cut):
+        for name, rows in topics.items():
+            rows.where(part).coalesce(1).write.mode("append").parquet(f"{tables}/{name}.parquet")
+        results = {name: getattr(streams, name)(spark, tables, work_dir=folders[name]) for name in jobs}
+    for name, got in results.items():
+        expected = getattr(streams, name)(spark, sf0001)
+        assert got.count() == expected.count() > 0, name
+        assert got.exceptAll(expected).count() == 0, name
 
 
 def _stream_rows(spark, df, base):
