@@ -22,19 +22,18 @@ def _chunk(offset: str, width: int):
     return F.call_function("div", o - F.pmod(o, F.lit(width)), F.lit(width))
 
 
-def prior_max_timestamp(
-    rows: DataFrame, part_cols: list[str], chunk: int = DEFAULT_CHUNK, with_repeats: bool = False
+def prior_max(
+    rows: DataFrame, part_cols: list[str], chunk: int = DEFAULT_CHUNK, with_repeats: bool = False, of: str = "timestamp"
 ) -> DataFrame:
-    """Add ``prior_max``: the latest timestamp among rows of the same
-    partition with a strictly lower offset (null if none).  With
-    ``with_repeats``, also ``repeat``: whether the row repeats the offset of
-    the row before it (every copy of a position but one), read from the same
-    ordered pass."""
+    """Add ``prior_max``: the largest ``of`` among rows of the same partition
+    with a strictly lower offset (null if none).  With ``with_repeats``, also
+    ``repeat``: whether the row repeats the offset of the row before it (every
+    copy of a position but one), read from the same ordered pass."""
     rows = rows.withColumn("_chunk", _chunk("offset", chunk))
     keys = part_cols + ["_chunk"]
     carry = (
         rows.groupBy(*keys)
-        .agg(F.max("timestamp").alias("_chunk_max"))
+        .agg(F.max(of).alias("_chunk_max"))
         .withColumn(
             "_carry",
             F.max("_chunk_max").over(
@@ -46,7 +45,7 @@ def prior_max_timestamp(
     ordered = Window.partitionBy(*keys).orderBy("offset")
     inside = ordered.rangeBetween(Window.unboundedPreceding, -1)
     scanned = rows.join(carry, keys, "left").withColumn(
-        "prior_max", F.greatest(F.col("_carry"), F.max("timestamp").over(inside))
+        "prior_max", F.greatest(F.col("_carry"), F.max(of).over(inside))
     )
     if with_repeats:
         scanned = scanned.withColumn("repeat", F.coalesce(F.lag("offset").over(ordered) == F.col("offset"), F.lit(False)))
@@ -56,7 +55,7 @@ def prior_max_timestamp(
 def late_rows(rows: DataFrame, part_cols: list[str], chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Rows whose timestamp is older than a row at a lower offset of the same
     partition, with ``lateness_ms``."""
-    scanned = prior_max_timestamp(rows, part_cols, chunk)
+    scanned = prior_max(rows, part_cols, chunk)
     return scanned.where(F.col("timestamp") < F.col("prior_max")).withColumn(
         "lateness_ms", latency_ms("timestamp", "prior_max")
     )
@@ -102,7 +101,7 @@ def envelope_validation(rows: DataFrame, group_cols: list[str], chunk: int = DEF
         F.col("value").isNull().alias("_no_value"),
         (key.isNotNull() & ~F.is_valid_utf8(key)).alias("_bad_key"),
     )
-    scanned = prior_max_timestamp(flags, part_cols, chunk, with_repeats=True)
+    scanned = prior_max(flags, part_cols, chunk, with_repeats=True)
     return scanned.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("_no_key"), 1)).alias("null_keys"),
