@@ -14,6 +14,7 @@ import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lagscope.operators.latency import latency_stats
@@ -89,16 +90,13 @@ class LivePipeline:
             time.sleep(0.5)
         raise TimeoutError(f"no files matched {pattern}")
 
-    def run(self, runs: list[dict], seed: int = 7) -> float:
-        """Produce every message of the runs while relaying and monitoring,
-        then drain.  Returns the seconds that producing took."""
+    def run(self, runs: list[dict], seed: int = 7) -> None:
+        """Produce every message of the runs while relaying and monitoring, then drain."""
         try:
-            begun = time.monotonic()
             producer = self.start_producer(runs, seed)
             self._wait_for_files(f"{self.source_files}/*.parquet")
             stages = self.start_relay_and_monitor()
             finish_runs(producer, max(int(run["rows"]) for run in runs))
-            took = time.monotonic() - begun
             for q in stages:
                 q.processAllAvailable()
         finally:
@@ -108,7 +106,6 @@ class LivePipeline:
         for q in self.queries:
             if q.exception() is not None:
                 raise RuntimeError(f"live query failed: {q.exception()}")
-        return took
 
     def samples(self) -> DataFrame:
         return store.read_by_day(self.spark, self.store_path).select(*store.SAMPLE_COLUMNS)
@@ -124,8 +121,8 @@ def step_run(template: dict, rate: int, seconds: float, run_id: int) -> dict:
     return run
 
 
-#: Seconds that starting the first and finishing the last batch of a step may add to its length.
-START_SECONDS = 5.0
+#: Seconds that a step may take longer than its length, as its first batch starts late.
+SLACK_SECONDS = 2.0
 
 
 def ramp_rates(
@@ -142,11 +139,13 @@ def ramp_rates(
     steps = []
     for i, rate in enumerate(sorted(set(int(r) for r in rates))):
         live = LivePipeline(spark, f"{base}/step-{i:03d}")
-        took = live.run([step_run(template, rate, seconds_per_step, i)], seed)
+        live.run([step_run(template, rate, seconds_per_step, i)], seed)
         stats = latency_stats(live.pairs(), (), (0.5, 0.99), with_mean=False).collect()[0]
         p99 = stats["p99_ms"]
+        times = read_topic(spark, live.source_files).agg(F.min("timestamp"), F.max("timestamp")).first()
+        took = (times[1] - times[0]).total_seconds()
         # A producer that fell behind its rate says nothing about the relay.
-        ok = p99 is not None and p99 <= bound_ms and took <= 1.1 * seconds_per_step + START_SECONDS
+        ok = p99 is not None and p99 <= bound_ms and took <= 1.1 * seconds_per_step + SLACK_SECONDS
         steps.append({"step": i, "rows_per_second": rate, "pairs": int(stats["pairs"]), "p50_ms": stats["p50_ms"], "p99_ms": p99, "sustained": ok})
         if not ok:
             break
