@@ -7,6 +7,10 @@ licence by the sentences that must follow each other, other text in between
 being ignored (D. German, Y. Manabe and K. Inoue, 2010).  A more specific rule
 uses up its sentences before a less specific one sees them.
 
+Notices are often wrapped, so a sentence may run over line breaks, colons and
+semicolons.  Short statements often have no full stop, so a known sentence may
+also begin or end there.
+
 Everything happens within a row, so no text is shuffled.
 """
 
@@ -15,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Identifiers of sentences, and the patterns of their normalised texts: lower case, words separated by single spaces.
+#: Identifiers of sentences, and the patterns of their normalised texts: lower case, words separated by single spaces, which also stand for line breaks, colons and semicolons.
 SENTENCES = {
     "apache-2-under": r"(.* )?licensed under the apache license( version)? 2( 0)?( the license)?",
     "apache-2-comply": r"you may not use this file except in compliance with the license",
@@ -66,14 +70,34 @@ RULES = (
 )
 
 #: Every known sentence holds one of these, so texts and sentences without them need no further look.
-HINTS = r"(?i)licen[sc]e|copyright|permission|redistribut|notice|software|rights reserved|public domain|cc0|except in compliance|neither the name"
+HINTS = r"(?i)licen[sc]e|copyright|permission|redistribut|notice|software|rights[^\p{L}]+reserved|public[^\p{L}]+domain|cc0|except in compliance|neither the name"
+
+
+#: Words that begin a known sentence when they follow a line break, colon or semicolon.
+OPENERS = (
+    r"(?i:copyright \(c\)|copyright ©|copyright \d|©|all rights reserved|spdx-license|(?:licensed|released) under|permission is hereby"
+    r"|the above copyright notice and|(?:the|this) software is provided|redistributions? (?:of|in|and) |neither the name"
+    r"|this program is free|this source code form|you may not use this file|you may obtain a copy|unless required by applicable)"
+)
+#: Between sentences: blank lines, also in comments; white space after a full stop or the like, but not within "v. 2.0"; what precedes an opener.
+ENDS = rf"[\r\n][ \t*#/]*\r?\n\s*|(?<=[.!?])(?<!\bv\.(?=\s{{1,99}}\d))\s+|[\r\n;:][^\p{{L}}©]{{0,99}}(?={OPENERS})"
+
+
+def _spaced(pattern: str) -> str:
+    return pattern.replace(" ", "[ |]")
+
+
+def _whole(pattern: str) -> str:
+    """Matches a sentence that has the known one from a start or break to a break or the end."""
+    before = "" if pattern.startswith("(.* )?") else r"(?:.*\|)?"
+    return rf"^{before}(?:{_spaced(pattern)})(?:\|.*)?$"
 
 
 def _identify(sentence: Column) -> Column:
     """The first identifier whose pattern the normalised sentence matches; 'unknown' if it only looks like a licence."""
-    out = F.when(sentence.rlike(r"\blicen[sc]ed? under\b|\bpermission is\b|\bredistribut"), "unknown")
+    out = F.when(sentence.rlike(_spaced(r"\blicen[sc]ed? under\b|\bpermission is\b|\bredistribut")), "unknown")
     for name, pattern in reversed(SENTENCES.items()):
-        out = F.when(sentence.rlike(f"^(?:{pattern})$"), name).otherwise(out)
+        out = F.when(sentence.rlike(_whole(pattern)), name).otherwise(out)
     return out
 
 
@@ -86,9 +110,11 @@ def recognise(docs: DataFrame) -> DataFrame:
     Null and empty texts have none.  Every row is judged by itself, so
     repeated rows have repeated results.
     """
-    # Sentences end with a line, or with a full stop or the like before white space.
-    sentences = F.filter(F.split("text", r"[\r\n]+|(?<=[.!?;:])\s+"), lambda s: s.rlike(HINTS))
-    plain = F.transform(sentences, lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}©]+", " ")))
+    def normalised(sentence: Column) -> Column:
+        words = F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}©\r\n;:]+", " ")
+        return F.trim(F.regexp_replace(F.regexp_replace(words, r" ?[\r\n;:][\r\n;: ]*", "|"), r"^\|+|\|+$", ""))
+
+    plain = F.transform(F.filter(F.split("text", ENDS), lambda s: s.rlike(HINTS)), normalised)
     known = F.when(F.col("text").rlike(HINTS), F.filter(F.transform(plain, _identify), lambda i: i.isNotNull()))
     found = docs.select("doc_id", F.coalesce(known, F.array().cast("array<string>")).alias("ids"))
 
