@@ -5,7 +5,8 @@ itself.  A piece always begins at a single space or line break between two
 other characters, after such a line break, and where ASCII punctuation follows
 an ASCII letter or digit.  Cutting there leaves the ids as they are.  Most
 words were met before, and looking them up by a 64-bit hash of their bytes is
-much cheaper than encoding them.  Other kinds of tokenizers get whole texts.
+much cheaper than encoding them.  Texts that contain an added token, such as
+<|endoftext|>, are encoded whole, as are all texts by other kinds of tokenizers.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from lagscope.llm.words import byte_range_hashes, text_slices
@@ -47,11 +49,10 @@ def cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes with the tokenizer of a file; special tokens in a text count as ordinary text."""
+    """Encodes with the tokenizer of a file; added tokens in a text get their own ids."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         made = json.loads(self.tokenizer.to_str())
         split = made["pre_tokenizer"] or {}
         self.by_word = (
@@ -59,8 +60,8 @@ class Encoder:
             and split["use_regex"]
             and not split["add_prefix_space"]
             and not made["normalizer"]
-            and all(t["special"] for t in made["added_tokens"])
         )
+        self.added = [t["content"] for t in made["added_tokens"]]
         self._forget()
 
     def _forget(self) -> None:
@@ -102,6 +103,21 @@ class Encoder:
         if not self.by_word:
             whole = self.whole([t or "" for t in column.to_pylist()])
             return np.array([t for i in whole for t in i], np.uint32), np.array([len(i) for i in whole], np.int64)
+        if isinstance(column, pa.ChunkedArray):
+            column = column.combine_chunks()
+        apart = np.zeros(len(column), bool)
+        for token in self.added:
+            apart |= pc.match_substring(column, token).fill_null(False).to_numpy(zero_copy_only=False)
+        if not apart.any():
+            return self._by_word(column)
+        ids, counts = self._by_word(pc.if_else(pa.array(apart), pa.scalar(None, column.type), column))
+        whole = self.whole(column.filter(pa.array(apart)).to_pylist())
+        sizes = [len(i) for i in whole]
+        ids = np.insert(ids, np.repeat(np.cumsum(counts)[apart], sizes), np.array([t for i in whole for t in i], np.uint32))
+        counts[apart] = sizes
+        return ids, counts
+
+    def _by_word(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         for _, data, offsets in text_slices(column):
             starts = cuts(data, offsets) if len(data) else np.zeros(0, np.int64)
