@@ -64,14 +64,24 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 URL_RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block"))
 
 
+#: Parts of a page that nobody reads: comments, scripts, styles and tags.
+UNSEEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)|</?[a-z!?][^>]*>"
+
+
+def garbled(html: Column) -> Column:
+    """Whether at least a tenth of the words that a page shows have signs in a row that belong in no prose."""
+    shown = F.regexp_replace(html, UNSEEN, " ")
+    signs = F.regexp_count(shown, F.lit(r"(?:[*#$%]{3}|(?:&amp;){3})\S*"))
+    return (signs > 0) & (10 * signs >= F.regexp_count(shown, F.lit(r"\S+")))
+
+
 def filter_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A verdict on every page's URL.
 
     A page counts as failed when signs that belong in no prose stand in a row
-    throughout its HTML, as in garbled or generated text."""
+    throughout its text, as in garbled or generated text."""
     pages = read_table(spark, tables_dir, "pages")
-    garbled = F.regexp_count("html", F.lit(r"[*#$%]{3}|(?:&amp;){3}")) >= 10
-    return url_reputation.judge(pages.select("page_id", "url", garbled.alias("failed")), URL_RULES)
+    return url_reputation.judge(pages.select("page_id", "url", garbled(F.col("html")).alias("failed")), URL_RULES)
 
 
 def recognise_licences(spark: SparkSession, tables_dir: str) -> DataFrame:

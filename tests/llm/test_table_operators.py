@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lagscope.llm import mixture, neighbours, url_reputation
+from lagscope.llm import jobs, mixture, neighbours, url_reputation
 
 
 def test_neighbours_match_brute_force(spark):
@@ -81,3 +81,19 @@ def test_stages_accept_an_empty_table(spark, sf0001, empty):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").where("false")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, sf0001).count() == 0
+
+
+def test_pages_are_garbled_by_share_of_their_words(spark):
+    """Made-up pages, some deliberately garbled."""
+    banner = "*" * 30
+    prose = "plain words " * 20
+    pages = [
+        (f"<script>/* {banner} */</script><style>/{banner}/</style><!-- {banner} --><p>{prose}</p>", False),
+        ("<p>some ### wor$$$ds are %%%%%% garbled &amp;&amp;&amp; here</p>", True),
+        (f"<p>{prose * 50}{'*** ' * 12}</p>", False),
+        (f"<p>{'wo###rd text ' * 500}</p>", True),
+        ("", False),
+        (None, None),
+    ]
+    found = spark.createDataFrame([(k, html) for k, (html, _) in enumerate(pages)], "k int, html string").select("k", jobs.garbled(F.col("html"))).collect()
+    assert [row[1] for row in sorted(found)] == [failed for _, failed in pages]
