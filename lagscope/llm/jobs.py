@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lagscope.llm import contamination, dialogues, fuzzy_lines, licences, mixture, near_duplicates, neighbours, token_store, toxicity, url_reputation
+from lagscope.llm import contamination, dialogues, fuzzy_lines, licences, mixture, near_duplicates, neighbours, token_counts, token_store, toxicity, url_reputation
 from lagscope.llm.tables import read_table
 from lagscope.sources.storage import new_work_dir
 
@@ -33,6 +33,12 @@ def store_tokens(spark: SparkSession, tables_dir: str, tokenizer: str | None = N
     token_store.write_tokens(read_table(spark, tables_dir, "documents"), path, tokenizer or default_tokenizer())
     return token_store.read_documents(spark, path)
 
+
+def count_tokens(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Every document's number of tokens, and whether it has more than 512."""
+    return token_counts.token_counts(read_table(spark, tables_dir, "documents"), tokenizer or default_tokenizer())
+
+
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The share of each document in a mix of all sources, labelled quality deciding within a source."""
     return mixture.mixed(read_table(spark, tables_dir, "documents"), quality_weights(read_table(spark, tables_dir, "labels")))
