@@ -17,9 +17,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from lagscope.plans import delivery, envelopes, experiments, latency, pipelines, relay, runs, samples, streams
+from lagscope.plans import delivery, envelopes, experiments, latency, pipelines, relay, replays, runs, samples, streams
 
-_MODULES = [latency, delivery, envelopes, pipelines, runs, relay, samples, streams, experiments]
+_MODULES = [latency, delivery, envelopes, pipelines, runs, relay, samples, streams, experiments, replays]
 
 
 def jobs() -> dict:

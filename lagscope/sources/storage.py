@@ -41,3 +41,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists in the file system its path names."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, with those above it, unless it exists."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)

@@ -95,6 +95,14 @@ def file_topic_files(path: str) -> str:
     return f"{path.rstrip('/')}/batch-*/*.parquet"
 
 
+def read_topic_folder(spark: SparkSession, path: str, extra: str = "") -> DataFrame:
+    """Snapshot of a file-backed topic folder that streams may be writing to; it may still be empty.
+
+    ``extra`` names further columns of its files, such as ``"due_ms double"``."""
+    schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in TOPIC_SCHEMA.fields] + ([extra] if extra else []))
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").option("ignoreMissingFiles", "true").parquet(path)
+
+
 def _publish_batch(path: str, fmt: str):
     """foreachBatch callback that appends one micro-batch to a file-backed topic.
 
