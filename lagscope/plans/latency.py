@@ -9,6 +9,7 @@ from lagscope.functions.columns import MICROS_PER_HOUR, floor_time, key_text, ut
 from lagscope.operators import anomaly
 from lagscope.operators.latency import (
     hour_of,
+    latency_counts,
     latency_sketches,
     latency_stats,
     magnitude_bucket,
@@ -16,6 +17,8 @@ from lagscope.operators.latency import (
     sketch_quantile,
 )
 from lagscope.operators.matching import match_pairs
+from lagscope.operators.ranks import spread_percentiles
+from lagscope.operators.tail import slow_traits, traced_pairs
 from lagscope.plans.tables import sink_topic, source_topic
 
 
@@ -41,6 +44,19 @@ def job_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latency_report(topic_pairs(spark, tables_dir))
 
 
+def slow_tail_traits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traits of the slowest hundredth of each sink topic's pairs: partition,
+    payload size and load at the source, to know what to tune."""
+    return slow_traits(traced_pairs(source_topic(spark, tables_dir), sink_topic(spark, tables_dir)))
+
+
+def percentiles_any_spread(spark: SparkSession, tables_dir: str, percentiles=(0.5, 0.99)) -> DataFrame:
+    """Exact percentiles per sink topic, found by ranges of latencies, for
+    topics with too many distinct latencies for one task."""
+    found = spread_percentiles(latency_counts(topic_pairs(spark, tables_dir), ["sink_topic"]), ["sink_topic"], percentiles)
+    return found.select("sink_topic", F.col("percentiles").alias("percentiles_ms"))
+
+
 def latency_percentiles(spark: SparkSession, tables_dir: str, percentiles=(0.5, 0.99)) -> DataFrame:
     """Exact interpolated percentiles over all pairs, one column per
     percentile (``p50_ms``, ``p99_ms`` by default), plus the pair count."""

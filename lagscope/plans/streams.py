@@ -24,6 +24,7 @@ from lagscope.sources.storage import exists, new_work_dir
 from lagscope.sources.topics import file_topic_files, read_topic, read_topic_stream
 from lagscope.streaming import firsts, live, monitor, relay, upsert
 from lagscope.streaming.runner import final_watermark, run_available
+from lagscope.streaming.waiting import saved_messages, waiting_messages
 
 HOT_KEY_SCHEMA = "key binary, source_salts int, sink_salts int"
 
@@ -181,6 +182,15 @@ def job_monitor(spark: SparkSession, tables_dir: str, work_dir: str | None = Non
     return store.read_by_day(spark, f"{base}/store").select("key", "latency", "epoch_id", "time")
 
 
+def job_inspect_monitor(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Messages that a stopped match of both topics still waits for, by side,
+    topic and age, taken from its saved state alone.  The match goes on from
+    the same ``work_dir`` when ``match_latency_stream`` is called with it."""
+    base = work_dir or new_work_dir(spark, "match-stream")
+    match_latency_stream(spark, tables_dir, base)
+    return waiting_messages(saved_messages(spark, f"{base}/checkpoint"))
+
+
 def job_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None, table_name: str | None = None) -> DataFrame:
     """Append the source topic to the relay table, a catalog table that is
     created if absent.  Without ``table_name`` it is named after the job's folder."""
