@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 from lagscope.operators.matching import DEFAULT_SKEW, bounded_pairs
 from lagscope.operators.skew import SkewPolicy, find_hot_keys
 from lagscope.plans.tables import stream_files, table_path
-from lagscope.sources import store
+from lagscope.sources import jdbc, store
+from lagscope.sources.dashboard import Dashboard
 from lagscope.sources.storage import exists, new_work_dir
 from lagscope.sources.topics import file_topic_files, read_topic, read_topic_stream
 from lagscope.streaming import firsts, live, monitor, relay, upsert
@@ -182,6 +183,21 @@ def job_monitor(spark: SparkSession, tables_dir: str, work_dir: str | None = Non
     return store.read_by_day(spark, f"{base}/store").select("key", "latency", "epoch_id", "time")
 
 
+def job_dashboard(
+    spark: SparkSession, tables_dir: str, url: str | None = None, properties: dict[str, str] | None = None, work_dir: str | None = None
+) -> DataFrame:
+    """Latencies of both topics and their averages per minute, kept in a
+    relational database; returns the table of averages.  Without ``url`` the
+    database lives in this session's memory, one for each ``work_dir``."""
+    base = work_dir or new_work_dir(spark, "dashboard")
+    hot = _kept_hot_keys(spark, tables_dir, base)
+    if url is None:
+        url, properties = jdbc.embedded_url(spark, f"{zlib.crc32(base.encode()):08x}"), {"driver": jdbc.DERBY_DRIVER}
+    board = Dashboard(spark, url, properties or {}, monitor=base)
+    run_available(monitor.dashboard_writer(*_streams(spark, tables_dir), f"{base}/checkpoint", board, hot_keys=hot))
+    return board.averages()
+
+
 def job_inspect_monitor(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Messages that a stopped match of both topics still waits for, by side,
     topic and age, taken from its saved state alone.  The match goes on from
