@@ -42,16 +42,16 @@ def job_end_to_end(spark: SparkSession, tables_dir: str, run_id: int | None = No
 
 
 def rate_ramp_search(
-    spark: SparkSession, tables_dir: str, bound_ms: float = 5000.0, seconds_per_step: float = 10.0
+    spark: SparkSession, tables_dir: str, bound_ms: float = 5000.0, seconds_per_step: float = 15.0
 ) -> DataFrame:
     """Raise the producer rate through the configured rates of the benchmark
-    runs, ascending, against a fresh relay each step, until p99 latency
-    exceeds ``bound_ms`` or the producer falls behind its rate.  One row per
-    step; ``sustained`` is false on the step that failed, and the highest
-    sustained rate is the answer."""
+    runs, ascending, against a fresh relay each step, until one is not
+    sustained: p99 latency exceeds ``bound_ms``, a backlog keeps growing or the
+    producer falls behind.  One row per step; the highest sustained rate is
+    the answer.  ``backlog_growth`` is in messages a second."""
     runs = _runs(spark, tables_dir)
     template = min(runs, key=lambda r: (r["rows_per_second"], r["run_id"]))
     rates = [r["rows_per_second"] for r in runs]
     steps = ramp_rates(spark, new_work_dir(spark, "ramp"), template, rates, bound_ms, seconds_per_step)
-    schema = "step int, rows_per_second int, pairs long, p50_ms double, p99_ms double, sustained boolean"
-    return spark.createDataFrame([tuple(s[c] for c in ["step", "rows_per_second", "pairs", "p50_ms", "p99_ms", "sustained"]) for s in steps], schema)
+    schema = "step int, rows_per_second int, pairs long, p50_ms double, p99_ms double, backlog_growth double, sustained boolean"
+    return spark.createDataFrame(steps, schema)

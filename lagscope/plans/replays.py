@@ -13,7 +13,7 @@ from lagscope.plans.tables import source_topic
 from lagscope.sources.storage import exists, make_folder, new_work_dir
 from lagscope.sources.topics import file_topic_files, read_topic_folder
 from lagscope.streaming.live_relay import LiveRelay, LoadRecord, hop_latencies, watch
-from lagscope.streaming.replay import even_rhythm, finish_replay, finished, recorded_rhythm, replay_writer, ticks, write_schedule
+from lagscope.streaming.replay import even_rhythm, finish_replay, recorded_rhythm, replay_writer, ticks, write_schedule
 
 OUTAGE_SCHEMA = "outage int, began_at timestamp, resumed_at timestamp, caught_up_at timestamp"
 
@@ -64,7 +64,7 @@ def job_watch_load(spark: SparkSession, tables_dir: str, seconds: float = 60, wo
     producer = _publish_evenly(spark, tables_dir, live, seconds)
     try:
         live.start()
-        watch(live, load, lambda: not finished(producer, ticks(seconds)))
+        watch(live, load, producer, ticks(seconds))
     finally:
         producer.stop()
         live.stop()

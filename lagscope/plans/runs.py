@@ -13,8 +13,7 @@ from lagscope.operators.latency import latency_counts, latency_stats
 from lagscope.operators.matching import match_pairs
 from lagscope.plans.tables import sink_topic, source_topic, table
 from lagscope.sources.storage import new_work_dir
-from lagscope.sources.topics import read_topic
-from lagscope.streaming.generate import publish_run
+from lagscope.streaming.generate import publish_runs
 
 
 def bench_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,37 +185,24 @@ def generate_workload_rows(spark: SparkSession, tables_dir: str, seed: int = 7)
     return W.workload_rows(bench_runs(spark, tables_dir), seed)
 
 
-def workload_messages(runs: DataFrame, seed: int = 7) -> DataFrame:
-    """Every run's workload encoded as keyed messages (run_id, id, key, value)."""
-    ids = W.workload_ids(runs)
-    run_id, row_id = F.col("run_id"), F.col("id")
-    c1 = W.code1(seed, run_id, row_id, F.col("code1_min"), F.col("code1_max"))
-    c2 = W.code2(seed, run_id, row_id, F.col("code2_values"), F.col("null_fraction"))
-    msg = W.encode_message(F.col("key_prefix"), row_id, c1, c2)
-    return ids.select("run_id", "id", msg["key"].alias("key"), msg["value"].alias("value"))
-
-
 def job_generate(
-    spark: SparkSession, tables_dir: str, run_id: int | None = None, work_dir: str | None = None, seed: int = 7
+    spark: SparkSession, tables_dir: str, run_id: int | None = None, speed: int | None = None, work_dir: str | None = None, seed: int = 7
 ) -> DataFrame:
     """Published messages (run_id, id, key, value).
 
-    With ``run_id`` that run is published live, at its rate and up to its
-    last id, to the topic folder ``<work_dir>/topic``; after a stop, the same
-    ``work_dir`` continues it.  Without, the result is what all runs publish,
-    made in one batch: live they take as long as they are configured to.
+    Every run, or the one named by ``run_id``, is published as a stream at its
+    rate, side by side with the others, to the topic folder ``<work_dir>/topic``.
+    After a stop, the same ``work_dir`` continues with the next ids.  A single
+    run takes its own time.  All of them together go ``speed`` times as fast,
+    by default 600: what takes two hours live is done in a dozen batches.
     """
-    runs = bench_runs(spark, tables_dir)
-    if run_id is None:
-        return workload_messages(runs, seed)
-    run = runs.where(F.col("run_id") == run_id).first()
-    if run is None:
+    runs = [row.asDict() for row in bench_runs(spark, tables_dir).orderBy("run_id").collect() if run_id in (None, row.run_id)]
+    if not runs:
         raise ValueError(f"no run {run_id}")
     base = work_dir or new_work_dir(spark, "generate")
-    publish_run(spark, run.asDict(), f"{base}/checkpoint", topic_path=f"{base}/topic", seed=seed)
-    row_id = F.col("offset") * max(run["partitions"], 1) + F.col("partition")
-    text = [F.col(c).cast("string").alias(c) for c in ("key", "value")]
-    return read_topic(spark, f"{base}/topic").select(F.lit(run["run_id"]).alias("run_id"), row_id.alias("id"), *text)
+    publish_runs(spark, runs, f"{base}/checkpoint", topic_path=f"{base}/topic", seed=seed, speed=speed or (600 if run_id is None else 1))
+    published = spark.read.schema("key binary, value binary, run_id long, id long").parquet(f"{base}/topic")
+    return published.select("run_id", "id", *[F.col(c).cast("string").alias(c) for c in ("key", "value")])
 
 
 def loss_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:

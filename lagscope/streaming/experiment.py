@@ -4,8 +4,8 @@
 the relay under test (topic -> table -> topic, two queries) and the live
 monitor, all with processing-time triggers, so messages are measured while
 they flow.  After the producers stop, the relay and the monitor drain what
-is left and stop.  ``ramp_rates`` repeats this at rising rates until the p99
-latency of a step exceeds a bound.
+is left and stop.  ``ramp_rates`` measures a relay at rising rates until one
+is more than it can carry.
 """
 
 from __future__ import annotations
@@ -20,9 +20,12 @@ from pyspark.sql.streaming import StreamingQuery
 from lagscope.operators.latency import latency_stats
 from lagscope.operators.matching import match_pairs
 from lagscope.sources import store
+from lagscope.sources.storage import make_folder
 from lagscope.sources.topics import file_topic_files, read_topic, read_topic_stream
 from lagscope.streaming import monitor, relay
-from lagscope.streaming.generate import finish_runs, producer_writer
+from lagscope.streaming.generate import last_batch, producer_writer
+from lagscope.streaming.live_relay import LiveRelay, LoadRecord, backlog_growth, watch
+from lagscope.streaming.replay import finish_replay
 
 
 @dataclass
@@ -96,7 +99,7 @@ class LivePipeline:
             producer = self.start_producer(runs, seed)
             self._wait_for_files(f"{self.source_files}/*.parquet")
             stages = self.start_relay_and_monitor()
-            finish_runs(producer, max(int(run["rows"]) for run in runs))
+            finish_replay(producer, last_batch(runs))
             for q in stages:
                 q.processAllAvailable()
         finally:
@@ -110,9 +113,6 @@ class LivePipeline:
     def samples(self) -> DataFrame:
         return store.read_by_day(self.spark, self.store_path).select(*store.SAMPLE_COLUMNS)
 
-    def pairs(self) -> DataFrame:
-        return match_pairs(read_topic(self.spark, self.source_files), read_topic(self.spark, self.sink_files))
-
 
 def step_run(template: dict, rate: int, seconds: float, run_id: int) -> dict:
     """A run at ``rate`` messages per second with the settings of ``template``."""
@@ -123,30 +123,47 @@ def step_run(template: dict, rate: int, seconds: float, run_id: int) -> dict:
 
 #: Seconds that a step may take longer than its length, as its first batch starts late.
 SLACK_SECONDS = 2.0
+#: Share of the offered rate by which a backlog may seem to grow, as batches take it in by steps.
+GROWTH_SHARE = 0.08
+
+
+def measure_step(spark: SparkSession, base: str, run: dict, bound_ms: float, seed: int = 7, **relay_options) -> dict:
+    """Load a fresh relay with one run.  The rate is sustained if p99 latency
+    stays within ``bound_ms`` and neither stream's backlog grows: a relay that
+    falls behind steadily breaks any bound if only the run lasts long enough."""
+    source = f"{base}/produced"
+    make_folder(spark, source)
+    live = LiveRelay(spark, base, source_files=source, **relay_options)
+    load = LoadRecord(spark, f"{base}/load", {"ingest": source, "publish": live.table_path})
+    producer = producer_writer(spark, [run], f"{base}/produce", source, seed).start()
+    try:
+        live.start()
+        watch(live, load, producer, last_batch([run]))
+    finally:
+        producer.stop()
+        live.stop()
+    published = read_topic(spark, source)
+    stats = latency_stats(match_pairs(published, live.delivered()), (), (0.5, 0.99), with_mean=False).first()
+    first, last = published.agg(F.min("timestamp"), F.max("timestamp")).first()
+    growth = backlog_growth(load.batches())
+    # A producer that fell behind its rate says nothing about the relay.
+    kept_rate = (last - first).total_seconds() <= 1.1 * run["seconds"] + SLACK_SECONDS
+    flat = len(growth) == 2 and all(g is not None and g <= GROWTH_SHARE * run["rows_per_second"] for g in growth.values())
+    return {
+        "rows_per_second": run["rows_per_second"], "pairs": stats["pairs"], "p50_ms": stats["p50_ms"], "p99_ms": stats["p99_ms"],
+        "backlog_growth": max((g for g in growth.values() if g is not None), default=None),
+        "sustained": kept_rate and flat and stats["p99_ms"] is not None and stats["p99_ms"] <= bound_ms,
+    }
 
 
 def ramp_rates(
-    spark: SparkSession,
-    base: str,
-    template: dict,
-    rates: list[int],
-    bound_ms: float,
-    seconds_per_step: float,
-    seed: int = 7,
+    spark: SparkSession, base: str, template: dict, rates: list[int], bound_ms: float, seconds_per_step: float, seed: int = 7, **relay_options
 ) -> list[dict]:
-    """Measure a fresh relay at each rate in ascending order; stop after the
-    first step whose p99 exceeds ``bound_ms`` or whose rate was not delivered.  Returns one record per step."""
+    """Measure a fresh relay at each rate in ascending order, up to the first
+    one that it does not sustain.  Returns one record per step."""
     steps = []
-    for i, rate in enumerate(sorted(set(int(r) for r in rates))):
-        live = LivePipeline(spark, f"{base}/step-{i:03d}")
-        live.run([step_run(template, rate, seconds_per_step, i)], seed)
-        stats = latency_stats(live.pairs(), (), (0.5, 0.99), with_mean=False).collect()[0]
-        p99 = stats["p99_ms"]
-        times = read_topic(spark, live.source_files).agg(F.min("timestamp"), F.max("timestamp")).first()
-        took = (times[1] - times[0]).total_seconds()
-        # A producer that fell behind its rate says nothing about the relay.
-        ok = p99 is not None and p99 <= bound_ms and took <= 1.1 * seconds_per_step + SLACK_SECONDS
-        steps.append({"step": i, "rows_per_second": rate, "pairs": int(stats["pairs"]), "p50_ms": stats["p50_ms"], "p99_ms": p99, "sustained": ok})
-        if not ok:
+    for i, rate in enumerate(sorted({int(r) for r in rates})):
+        steps.append({"step": i} | measure_step(spark, f"{base}/step-{i:03d}", step_run(template, rate, seconds_per_step, i), bound_ms, seed, **relay_options))
+        if not steps[-1]["sustained"]:
             break
     return steps

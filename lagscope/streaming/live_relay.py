@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,23 +19,31 @@ from pyspark.sql.streaming import StreamingQuery
 from lagscope.sources.storage import make_folder
 from lagscope.sources.topics import TOPIC_SCHEMA, file_topic_files, read_topic_folder, read_topic_stream
 from lagscope.streaming import relay
+from lagscope.streaming.replay import finished
 
 TABLE_SCHEMA = "id binary, value string, batch_start timestamp"
 
 
 class LiveRelay:
-    """Streams, topics and table of one relay under the folder ``base``."""
+    """Streams, topics and table of one relay under the folder ``base``.
 
-    def __init__(self, spark: SparkSession, base: str, sink_topic: str = "lagscope.relay.out", trigger: str = "1 second"):
-        self.spark, self.base, self.sink_topic, self.trigger = spark, base, sink_topic, trigger
+    ``source_files`` names the source topic's files if a file sink writes them.
+    ``max_files`` limits what the relay takes in at once."""
+
+    def __init__(
+        self, spark: SparkSession, base: str, sink_topic: str = "lagscope.relay.out", trigger: str = "1 second",
+        source_files: str | None = None, max_files: int | None = None,
+    ):
+        self.spark, self.base, self.sink_topic, self.trigger, self.max_files = spark, base, sink_topic, trigger, max_files
         self.source_path, self.table_path, self.sink_path = (f"{base}/{name}" for name in ("source", "table", "sink"))
+        self.source_files = source_files or file_topic_files(self.source_path)
         self.streams: dict[str, StreamingQuery] = {}
         for path in (self.source_path, self.table_path, self.sink_path):
             make_folder(spark, path)
 
     def start(self) -> None:
         """Start both streams, from their checkpoints if they ran before."""
-        messages = read_topic_stream(self.spark, file_topic_files(self.source_path))
+        messages = read_topic_stream(self.spark, self.source_files, max_files_per_trigger=self.max_files)
         rows = relay.message_to_row(messages).withColumn("batch_start", F.current_timestamp())
         ingest = rows.writeStream.format("parquet").option("path", self.table_path).option("checkpointLocation", f"{self.base}/ingest")
         publish = relay.publish_writer(relay.read_table_stream(self.spark, self.table_path), f"{self.base}/publish", topic_path=self.sink_path, topic=self.sink_topic)
@@ -148,11 +155,21 @@ class LoadRecord:
         return summed.select("stream", "batch_id", "ended_at", "rows", "done", "offered", (F.col("offered") - F.col("done")).alias("backlog"))
 
 
-def watch(live: LiveRelay, load: LoadRecord, publishing: Callable[[], bool], pause_s: float = 1.0) -> None:
-    """Record the load of a relay while messages are being published, then until it has carried them all."""
-    while publishing():
+def backlog_growth(batches: DataFrame) -> dict[str, float | None]:
+    """By how many messages a second each stream's backlog grew while its input did; None with less than three batches."""
+    last = F.max("offered").over(Window.partitionBy("stream"))
+    busy = batches.withColumn("_last", last).where(F.col("offered") < F.col("_last"))
+    seconds = F.unix_micros("ended_at") / F.lit(1e6)
+    grown = busy.groupBy("stream").agg(F.when(F.count("stream") >= 3, F.regr_slope("backlog", seconds)).alias("growth"))
+    return {row.stream: row.growth for row in grown.collect()}
+
+
+def watch(live: LiveRelay, load: LoadRecord, producer: StreamingQuery, last_tick: int, pause_s: float = 1.0) -> None:
+    """Record the load of a relay until the producer is through, then until everything has been carried."""
+    while not finished(producer, last_tick):
         live.check()
         load.record(live.streams)
         time.sleep(pause_s)
+    producer.stop()
     live.drain()
     load.record(live.streams)

@@ -7,11 +7,12 @@ import time
 from pyspark.sql import functions as F
 
 from lagscope.operators.matching import match_pairs
+from lagscope.operators.workload import workload_rows
 from lagscope.plans import streams
 from lagscope.sources import store
 from lagscope.sources.topics import TOPIC_SCHEMA, file_topic_files, read_topic, read_topic_stream
 from lagscope.streaming import firsts, live, monitor, relay, upsert
-from lagscope.streaming.generate import producer_writer, publish_run
+from lagscope.streaming.generate import producer_writer, publish_runs
 from lagscope.streaming.runner import run_available
 from tests.rows import topic_rows
 
@@ -174,8 +175,6 @@ def test_upsert_latest_wins_and_tombstone_deletes(spark):
 
 
 def test_producer_continues_after_a_stop_without_a_burst(spark):
-    from lagscope.plans.runs import workload_messages
-
     base = tempfile.mkdtemp(prefix="lagscope-gen-")
     # Made-up settings of a short run.
     run = dict(run_id=9, source_topic="lt.in.test", key_prefix="g-", rows=110, rows_per_second=20, partitions=2,
@@ -185,14 +184,15 @@ def test_producer_continues_after_a_stop_without_a_burst(spark):
         time.sleep(0.1)
     first.stop()
     time.sleep(3)
-    publish_run(spark, run, f"{base}/cp", topic_path=f"{base}/topic")
+    publish_runs(spark, [run], f"{base}/cp", topic_path=f"{base}/topic")
     got = read_topic(spark, f"{base}/topic")
     rows = got.select(F.col("key").cast("string").alias("k"), F.col("value").cast("string").alias("v")).collect()
     runs_df = spark.createDataFrame(
-        [tuple(run[c] for c in ["run_id", "key_prefix", "rows", "code1_min", "code1_max", "code2_values", "null_fraction"])],
-        "run_id long, key_prefix string, rows long, code1_min int, code1_max int, code2_values array<string>, null_fraction double",
+        [tuple(run[c] for c in ["run_id", "rows", "code1_min", "code1_max", "code2_values", "null_fraction"])],
+        "run_id long, rows long, code1_min int, code1_max int, code2_values array<string>, null_fraction double",
     )
-    assert sorted((r.k, r.v) for r in rows) == sorted((r.key, r.value) for r in workload_messages(runs_df, seed=7).collect())
+    expected = [(f"g-{r.id}", f"{r.code1}-{r.code2}" if r.code2 else f"{r.code1}") for r in workload_rows(runs_df, seed=7).collect()]
+    assert sorted((r.k, r.v) for r in rows) == sorted(expected)
     assert max(r["count"] for r in got.groupBy("timestamp").count().collect()) <= 20
     assert got.select("partition", "offset").distinct().count() == 110
 
