@@ -5,6 +5,8 @@
 
     python -m lagscope job_generate /data/bench --set run_id=10000 --set work_dir=/data/live
 
+    python -m lagscope sql /data/bench --set query="SELECT max(latency) FROM latencies"
+
 ``--set`` gives a job's own parameters.  Without ``--out`` the result is shown (``--rows`` rows); with it the result
 is written as Parquet (or ``--format``).  Settings such as the master and the
 checkpoint folder come from the usual Spark configuration.
@@ -17,9 +19,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from lagscope.plans import delivery, envelopes, experiments, latency, pipelines, relay, replays, runs, samples, streams
+from lagscope.plans import delivery, envelopes, experiments, latency, pipelines, relations, relay, replays, runs, samples, streams
 
-_MODULES = [latency, delivery, envelopes, pipelines, runs, relay, samples, streams, experiments, replays]
+_MODULES = [latency, delivery, envelopes, pipelines, runs, relay, samples, streams, experiments, replays, relations]
 
 
 def jobs() -> dict:

@@ -62,3 +62,13 @@ def test_range_read_prunes_days(spark, sf0001):
     expected = samples.samples_range_read(spark, sf0001)
     assert read.select(*expected.columns).exceptAll(expected).count() == 0
     assert read.count() == expected.count()
+
+
+def test_own_sql_gives_the_matched_pairs(spark, sf0001):
+    """Matching and the latency rule written by hand equal the job."""
+    from lagscope.plans import latency, relations
+
+    own = relations.sql(spark, sf0001, "SELECT key, latency_ms(s.timestamp, k.timestamp) AS latency FROM source s JOIN sink k USING (key)")
+    pairs = latency.match_latency(spark, sf0001).select("key", "latency")
+    assert own.count() == pairs.count() > 0 and own.exceptAll(pairs).count() == 0
+    assert relations.register_relations(spark, sf0001) == ["bench_runs", "latencies", "latency_samples", "relay_rows", "sink", "sink_topic", "source", "source_topic"]
