@@ -5,8 +5,9 @@ it this speaker is the assistant, the others are users who go by their names,
 and the loss mask covers exactly what the speaker said.  System messages are
 context for everyone and nobody's own.
 
-Long conversations are rendered in parts of a fixed number of turns, so no
-task ever holds one as a whole; the parts in order are the full example.
+A conversation of more than PART_TURNS messages is rendered in parts, so no task
+ever holds it as a whole.  Its parts joined in order are the full example, and
+their masks count from where the dialogue begins.
 """
 
 from __future__ import annotations
@@ -14,11 +15,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Turn numbers that one part spans.
-PART_TURNS = 256
+from lagscope.llm.positions import numbered
+from lagscope.llm.tables import keep
+
+#: Messages of one part.
+PART_TURNS = 1024
 SYSTEM = "system"
 
 SCHEMA = "conv_id long, speaker string, part long, text string, masks array<struct<begin: long, end: long>>, own_turns int"
@@ -63,24 +67,37 @@ def _rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row, types)], ["conv_id", "speaker", "part", "text", "masks", "own_turns"])
 
 
-def perspectives(turns: DataFrame) -> DataFrame:
-    """One row per conversation, participant and part, from ``turns`` (conv_id, turn, role, text).
+def perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+    """One row per conversation and participant, from ``turns`` (conv_id, turn, role, text).
+
+    Columns: conv_id, speaker, part, text, masks and own_turns.  ``part`` is 0,
+    but for conversations of more than ``part_turns`` messages, which have
+    several rows.  ``begin`` and ``end`` of a mask are characters of the whole
+    dialogue, all parts joined.
 
     The role names the speaker; a null or empty one becomes 'unknown'.  A null
     text is an empty message, a null turn comes first.  A turn that is stored
     several times counts once; different messages with one turn number follow
     each other by speaker and text.  Rows without a conv_id belong to no
-    dialogue and are left out.  A conversation of system messages alone has no
-    participants and gives no rows.
+    dialogue and are left out, as are other columns.  A conversation of system
+    messages alone has no participants and gives no rows.
     """
     speaker = F.coalesce(F.nullif(F.trim("role"), F.lit("")), F.lit("unknown"))
     said = turns.where("conv_id is not null").select(
         F.col("conv_id").cast("long").alias("conv_id"),
-        F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(0)).cast("long").alias("part"),
         F.col("turn").cast("long").alias("turn"),
         speaker.alias("speaker"),
         F.coalesce(F.col("text"), F.lit("")).alias("message"),
     )
-    parts = said.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set(F.struct("turn", "speaker", "message"))).alias("turns"))
+    placed = numbered(said.distinct(), "conv_id", "turn", "speaker", "message").withColumn("part", F.expr(f"at div {part_turns}"))
+    parts = placed.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(F.struct("at", "speaker", "message"))).alias("turns"))
     people = said.where(F.col("speaker") != SYSTEM).groupBy("conv_id").agg(F.sort_array(F.collect_set("speaker")).alias("speakers"))
-    return parts.join(people, "conv_id").select("conv_id", "part", "speakers", "turns").mapInArrow(_rotate, SCHEMA)
+    rendered = keep(parts.join(people, "conv_id").select("conv_id", "part", "speakers", "turns").mapInArrow(_rotate, SCHEMA), "dialogues")
+
+    # Later parts begin where the ones before them end.
+    long = rendered.where("part > 0").select("conv_id").distinct()
+    sizes = rendered.select("conv_id", "speaker", "part", F.char_length("text").cast("long").alias("size")).join(long, "conv_id", "left_semi")
+    before = F.sum("size").over(Window.partitionBy("conv_id", "speaker").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = sizes.select("conv_id", "speaker", "part", before.alias("start")).where("part > 0")
+    moved = F.expr("transform(masks, m -> named_struct('begin', m.begin + coalesce(start, 0), 'end', m.end + coalesce(start, 0)))")
+    return rendered.join(starts, ["conv_id", "speaker", "part"], "left").select("conv_id", "speaker", "part", "text", moved.alias("masks"), "own_turns")
