@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lagscope.functions.columns import exact_percentiles
+from lagscope.functions.columns import MICROS_PER_MINUTE, exact_percentiles
 from lagscope.functions.payload import payload_fields
 from lagscope.operators import runs as R
 from lagscope.operators import workload as W
 from lagscope.operators.latency import latency_counts, latency_stats
 from lagscope.operators.matching import match_pairs
+from lagscope.operators.regression import compare_with_previous
 from lagscope.plans.tables import sink_topic, source_topic, table
 from lagscope.sources.storage import new_work_dir
 from lagscope.streaming.generate import publish_runs
@@ -69,6 +70,16 @@ def latency_by_run_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.select("run_id", "minute_of_run", "pairs", "mean_ms", "p50_ms", "p99_ms")
 
 
+def job_regression_check(spark: SparkSession, tables_dir: str, redraws: int = 2000) -> DataFrame:
+    """Each run's p99 latency against that of the previous run with its
+    pipeline and rate, with the bounds that chance keeps, to judge a change."""
+    minute = F.call_function("div", F.unix_micros("source_ts"), F.lit(MICROS_PER_MINUTE))
+    pairs = run_pairs(spark, tables_dir).where(F.col("run_id").isNotNull()).withColumn("minute", minute)
+    kept = new_work_dir(spark, "run-latencies")
+    latency_counts(pairs, ["run_id", "minute"]).write.parquet(kept)  # the redraws read them several times
+    return compare_with_previous(spark.read.parquet(kept), bench_runs(spark, tables_dir), redraws)
+
+
 def _rate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs = bench_runs(spark, tables_dir).where(F.col("pipeline").isNotNull()).select("run_id", "pipeline", "rows_per_second")
     return run_pairs(spark, tables_dir).join(runs, "run_id")
