@@ -24,9 +24,10 @@ from lagscope.sources.dashboard import Dashboard
 from lagscope.sources.storage import exists, new_work_dir
 from lagscope.sources.topics import file_topic_files, read_topic, read_topic_stream
 from lagscope.streaming import firsts, live, monitor, relay, upsert
-from lagscope.streaming.runner import final_watermark, run_available
+from lagscope.streaming.runner import final_watermark, run_available, setting
 from lagscope.streaming.waiting import saved_messages, waiting_messages
 
+MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 HOT_KEY_SCHEMA = "key binary, source_salts int, sink_salts int"
 
 
@@ -147,7 +148,8 @@ def producer_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 5
     src = read_topic_stream(spark, stream_files(tables_dir, "source_topic"))
     out = live.sessions_stream(src, gap_minutes, watermark_seconds)
     writer, path = _to_files(out, work_dir or new_work_dir(spark, "sessions"))
-    mark = final_watermark(run_available(writer))
+    with setting(spark, MERGE_SESSIONS_EARLY, "true"):  # a topic's rows shrink to sessions before they meet in one task
+        mark = final_watermark(run_available(writer))
     tail = live.sessions_batch(read_topic(spark, table_path(tables_dir, "source_topic")), gap_minutes)
     if mark is not None:
         tail = tail.where(F.col("session_end") > F.lit(mark))
