@@ -88,18 +88,20 @@ def match_latency_stream(spark: SparkSession, tables_dir: str, work_dir: str | N
 
 def bounded_match_stream(spark: SparkSession, tables_dir: str, max_latency_seconds: int = 60, watermark_seconds: int = 10, work_dir: str | None = None) -> DataFrame:
     """Stream-stream match with watermarks and a 0..max latency bound."""
+    base = work_dir or new_work_dir(spark, "bounded-match")
     src, snk = _streams(spark, tables_dir)
-    out = live.bounded_match_stream(src, snk, max_latency_seconds, watermark_seconds)
-    writer, path = _to_files(out, work_dir or new_work_dir(spark, "bounded-match"))
+    out = live.bounded_match_stream(src, snk, max_latency_seconds, watermark_seconds, _kept_hot_keys(spark, tables_dir, base))
+    writer, path = _to_files(out, base)
     run_available(writer)
     return spark.read.schema(out.schema).parquet(path)
 
 
 def windowed_latency_stream(spark: SparkSession, tables_dir: str, max_latency_seconds: int = 60, watermark_seconds: int = 10, work_dir: str | None = None) -> DataFrame:
     """Per-minute latency per sink topic over bounded pairs."""
+    base = work_dir or new_work_dir(spark, "windowed-latency")
     src, snk = _streams(spark, tables_dir)
-    out = live.windowed_latency_stream(src, snk, max_latency_seconds, watermark_seconds)
-    writer, path = _to_files(out, work_dir or new_work_dir(spark, "windowed-latency"))
+    out = live.windowed_latency_stream(src, snk, max_latency_seconds, watermark_seconds, _kept_hot_keys(spark, tables_dir, base))
+    writer, path = _to_files(out, base)
     query = run_available(writer)
     mark = final_watermark(query)
     bsrc, bsnk = _snapshots(spark, tables_dir)
@@ -130,9 +132,10 @@ def throughput_stream(spark: SparkSession, tables_dir: str, watermark_seconds: i
 
 def undelivered_stream(spark: SparkSession, tables_dir: str, max_latency_seconds: int = 60, watermark_seconds: int = 10, work_dir: str | None = None) -> DataFrame:
     """Source messages with no sink arrival of the same key within the bound."""
+    base = work_dir or new_work_dir(spark, "undelivered")
     src, snk = _streams(spark, tables_dir)
-    out = live.undelivered(src, snk, max_latency_seconds, watermark_seconds)
-    writer, path = _to_files(out, work_dir or new_work_dir(spark, "undelivered"))
+    out = live.undelivered(src, snk, max_latency_seconds, watermark_seconds, _kept_hot_keys(spark, tables_dir, base))
+    writer, path = _to_files(out, base)
     query = run_available(writer)
     mark = final_watermark(query)
     bsrc, bsnk = _snapshots(spark, tables_dir)
