@@ -47,3 +47,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder, with those above it, unless it exists."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly inside a folder, in order; none if it does not exist."""
+    if not exists(spark, path):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    entries = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())

@@ -174,6 +174,26 @@ def test_upsert_latest_wins_and_tombstone_deletes(spark):
     assert got == [(b"a", "v2"), (b"c", "v1")]
 
 
+def test_upsert_reads_the_last_snapshot_and_what_follows(spark):
+    feed = Feed(spark)
+    base = tempfile.mkdtemp(prefix="lagscope-upsert-")
+    steps = [
+        [("a", "v1", "in", 0, 0, T0), ("b", "v1", "in", 0, 1, T0), ("c", "v1", "in", 0, 2, T0)],
+        [("b", None, "in", 0, 3, T0 + SEC)],
+        [("a", "v2", "in", 0, 4, T0 + SEC), ("b", "late", "in", 0, 5, T0)],
+        [("c", None, "in", 0, 6, T0 + SEC), ("d", "v1", "in", 0, 7, T0)],
+        [("d", "v2", "in", 0, 8, T0 + SEC)],
+    ]
+    for rows in steps:
+        feed.add(rows, [])
+        run_available(upsert.upsert_writer(feed.streams()[0], f"{base}/cp", f"{base}/table", snapshot_every=2))
+    table = upsert.read_upserted(spark, f"{base}/table")
+    assert sorted((bytes(r.key), r.value) for r in table.collect()) == [(b"a", "v2"), (b"d", "v2")]
+    # Batches before the newest snapshot are not read any more.
+    read = {name.split("/")[-2][:18] for name in table.inputFiles()}
+    assert read == {"before-00000000000", "batch-000000000004"}
+
+
 def test_producer_continues_after_a_stop_without_a_burst(spark):
     base = tempfile.mkdtemp(prefix="lagscope-gen-")
     # Made-up settings of a short run.
@@ -257,6 +277,30 @@ def test_stream_match_with_salted_hot_key_equals_batch(spark):
     assert streamed.exceptAll(batch).count() == 0
 
 
+def test_watermarked_matches_spread_a_hot_key(spark):
+    """With salts, the state of one key lies in several partitions and the results stay the same."""
+    hot = {b"h": (4, 2)}
+    # Every third message of the hot key arrives an hour late; the last ones move the watermark on.
+    steps = [
+        ([("h", "1", "in", 0, i, T0 + i * 200 * SEC) for i in range(30)] + [("k", "1", "in", 1, 0, T0)],
+         [("h", "1", "out", 0, i, T0 + (i * 200 + (5 if i % 3 else 3600 + 100)) * SEC) for i in range(30)] + [("k", "1", "out", 1, 0, T0 + SEC)]),
+        ([("z", "1", "in", 0, 99, T0 + 20_000 * SEC)], [("z", "1", "out", 0, 99, T0 + 20_001 * SEC)]),
+        ([("z", "1", "in", 0, 100, T0 + 30_000 * SEC)], [("z", "1", "out", 0, 100, T0 + 30_001 * SEC)]),
+    ]
+    for build in (live.bounded_match_stream, live.undelivered):
+        feed, plain, spread = Feed(spark), tempfile.mkdtemp(prefix="lagscope-out-"), tempfile.mkdtemp(prefix="lagscope-out-")
+        for number, (src, snk) in enumerate(steps):
+            feed.add(src, snk)
+            _run(build(*feed.streams(), 60, 10), plain)
+            _run(build(*feed.streams(), 60, 10, hot), spread)
+            if not number:
+                state = spark.read.format("statestore").option("joinSide", "left").option("batchId", 0).load(f"{spread}/cp")
+                places = state.where(F.col("value._k") == F.lit(b"h")).select("partition_id").distinct().count()
+                assert places > 1
+        rows = [sorted(map(tuple, spark.read.parquet(f"{out}/out").collect())) for out in (plain, spread)]
+        assert rows[0] == rows[1] and len([r for r in rows[0] if "h" in r]) == (20 if build is live.bounded_match_stream else 10)
+
+
 def test_catalog_table_ingest_and_incremental_read(spark, sf0001):
     import uuid
 
