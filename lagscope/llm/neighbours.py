@@ -31,6 +31,9 @@ VECTORS, QUERIES = 16_384, 4_096
 #: The first radius relative to the best distance among neighbours on a few lines, and the step while too few vectors are close.
 START, WIDEN = 1.0, 1.3
 
+#: Vectors with components beyond ``LARGE``, whose squares overflow, are projected at this scale; a power of two loses no digits.
+LARGE, SHRINK = 1e140, 2.0**-600
+
 
 def _matrix(table: pa.Table, dimension: int) -> tuple[np.ndarray, np.ndarray]:
     table = table.combine_chunks()
@@ -40,29 +43,35 @@ def _matrix(table: pa.Table, dimension: int) -> tuple[np.ndarray, np.ndarray]:
 
 def distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     """Euclidean distances, the same for equal vectors wherever they are stored."""
-    total = np.zeros(len(vectors))
-    for k in range(vectors.shape[1]):
-        total += (vectors[:, k] - query[k]) ** 2
-    return np.sqrt(total)
+    with np.errstate(over="ignore", invalid="ignore"):
+        total = np.zeros(len(vectors))
+        for k in range(vectors.shape[1]):
+            total += (vectors[:, k] - query[k]) ** 2
+        total = np.sqrt(total)
+        far = np.flatnonzero(~np.isfinite(total))
+        if len(far):  # the squares overflow, the distance need not
+            total[far] = np.sqrt((((vectors[far] * SHRINK) - query * SHRINK) ** 2).sum(axis=1)) / SHRINK
+    return total
 
 
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, nearest: int, seed: int = 0) -> list[tuple[int, int, float]]:
     """(query, vector, distance) of the nearest vectors of this block; vectors that carry the query's id do not count."""
     lines = np.random.default_rng(seed).standard_normal((vectors.shape[1], LINES))
-    projected = vectors @ lines
+    scale = SHRINK if max(np.abs(vectors).max(), np.abs(queries).max()) > LARGE else 1.0
+    projected = (vectors * scale) @ lines
     order = np.argsort(projected, axis=0, kind="stable")
     ordered = np.ascontiguousarray(np.take_along_axis(projected, order, axis=0).T)
     order = np.ascontiguousarray(order.T)
-    centres, squares = queries @ lines, np.einsum("ij,ij->i", vectors, vectors)
+    centres, squares = (queries * scale) @ lines, np.einsum("ij,ij->i", vectors, vectors)
     found = []
     for query_id, query, centre in zip(query_ids, queries, centres):
-        other, square = ids != query_id, query @ query
+        other = ids != query_id
         wanted = min(nearest, int(other.sum()))
         if not wanted:
             continue
         # A first radius from the neighbours on a few lines; too small a one costs another round, nothing else.
         near = np.unique(np.concatenate([o[max(0, p - nearest) : p + nearest + 1] for o, p in ((order[k], np.searchsorted(ordered[k], centre[k])) for k in range(8))]))
-        radius = START * distances(vectors[near], query).min(initial=np.inf, where=other[near] | (len(near) == 1))
+        radius = START * scale * distances(vectors[near], query).min(initial=np.inf, where=other[near] | (len(near) == 1))
         if not np.isfinite(radius) or radius == 0:
             radius = np.abs(projected - centre).max() / 64
         while True:
@@ -73,13 +82,15 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
             if len(close) < wanted:
                 radius = radius * WIDEN if radius > 0 else 1e-300
                 continue
-            # The product form is fast but rounds; what may be among the nearest is then measured exactly.
-            rough = squares[close] + square - 2 * (vectors[close] @ query)
-            limit = np.partition(rough, wanted - 1)[wanted - 1]
-            close = close[rough <= limit + 1e-9 * (square + squares[close])]
+            if scale == 1:
+                # The product form is fast but rounds; what may be among the nearest is then measured exactly.
+                square = query @ query
+                rough = squares[close] + square - 2 * (vectors[close] @ query)
+                limit = np.partition(rough, wanted - 1)[wanted - 1]
+                close = close[rough <= limit + 1e-9 * (square + squares[close])]
             exact = distances(vectors[close], query)
             best = np.lexsort((ids[close], exact))[:wanted]
-            furthest = exact[best[-1]]
+            furthest = scale * exact[best[-1]]
             if furthest <= radius * (1 + 1e-9):
                 break
             radius = furthest  # nothing nearer lies outside so many windows of this width
@@ -99,7 +110,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, nearest: int = 10)
     ``vectors`` has vec_id and embedding; ``is_query`` selects the queries
     among them.  Unusable vectors and null ids take no part.  Rows that repeat
     a vec_id count once, with the smallest of their vectors.  Only vectors of
-    the query's dimension are compared.  Equal distances go to the smaller id.
+    the query's dimension are compared.  Equal distances go to the smaller id;
+    distances beyond the largest double are infinite, hence equal.
     """
     vector = F.col("embedding").cast("array<double>")
     rows = vectors.where(usable(vector) & F.col("vec_id").isNotNull()).withColumn("query", is_query)
