@@ -10,7 +10,8 @@ match.  The longest match is marked as a tile first; what it leaves of the
 others competes again, down to ``least`` words.
 
 The benchmark travels to the tasks in blocks of bounded size, each checked
-against all documents; nothing is shuffled.
+against all documents; nothing is shuffled.  A block's result is written before
+the next block is read, so one block at a time is all that Spark's driver holds.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lagscope.llm.tables import keep
 from lagscope.llm.words import NOT_IN_WORDS, shingle_hashes, text_slices, word_hashes
 
 #: Benchmark text handed to the tasks at once, in bytes.
@@ -106,13 +108,13 @@ class Passages:
                     yield first + int(row[run[0]]), int(item[run[0]]), covered, len(found)
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
-    """The benchmark's items, in blocks of about BLOCK_BYTES."""
+def _blocks(benchmark: DataFrame) -> Iterator[tuple[pa.Table, bool]]:
+    """The benchmark's items, in blocks of about BLOCK_BYTES, and whether another block follows."""
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
     for k in range(blocks):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).toArrow()
+        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).toArrow(), k + 1 < blocks
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, least: int = 5, share: float = 0.5) -> DataFrame:
@@ -126,7 +128,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: int = 5, share: float =
     """
     schema = "doc_id long, item_id long, covered double, tiles int"
     found = docs.sparkSession.createDataFrame([], schema)
-    for items in _blocks(benchmark):
+    for items, more in _blocks(benchmark):
 
         def search(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
             passages = Passages(items["item_id"], items["text"], least, share)
@@ -142,14 +144,15 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: int = 5, share: float =
                     ["doc_id", "item_id", "covered", "tiles"],
                 )
 
-        found = found.union(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(search, schema))
+        part = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(search, schema)
+        found = found.union(keep(part, "leaks") if more else part)
     return found
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, least: int = 5, share: float = 0.5) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item (see ``leaks``), columns unchanged."""
     place = docs.columns.index("text")
-    for items in _blocks(benchmark):
+    for items, more in _blocks(benchmark):
 
         def clean(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
             passages = Passages(items["item_id"], items["text"], least, share)
@@ -159,4 +162,6 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, least: int = 5, share: flo
                 yield batch.filter(pa.array(stay))
 
         docs = docs.mapInArrow(clean, docs.schema)
+        if more:
+            docs = keep(docs, "clean-documents")
     return docs
