@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from lagscope.llm.tables import keep
 
-#: Suffixes of two parts under which domains are registered; other suffixes have one part.
-SUFFIXES = ("ac.uk", "co.uk", "gov.uk", "org.uk", "co.jp", "ne.jp", "or.jp", "com.au", "net.au", "org.au", "com.br", "com.cn", "com.mx", "co.in", "co.kr", "co.nz", "co.za")
+#: Under country codes (two letters), domains are registered below these parts too, as in co.uk or com.tr.
+SECOND_LEVELS = ("ac", "co", "com", "edu", "gob", "gouv", "gov", "mil", "ne", "net", "or", "org")
+#: Numeric addresses, which have no domain.
+ADDRESS = r"^(\[.*|[0-9]+(\.[0-9]+){3})$"
 
 
 def _lower(text: Column) -> Column:
@@ -48,10 +50,12 @@ def rule_for(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> Co
     return out
 
 
-def registered_domain(host: Column, suffixes: Sequence[str] = SUFFIXES) -> Column:
-    """The suffix and one more part; the host itself where it has no more."""
-    parts = F.substring_index(host, ".", -2)
-    return F.when(parts.isin(*suffixes), F.substring_index(host, ".", -3)).otherwise(parts)
+def registered_domain(host: Column, second_levels: Sequence[str] = SECOND_LEVELS) -> Column:
+    """The suffix and one more part; the host itself where it has no more, or is a numeric address.  A port is left out."""
+    name = F.regexp_replace(host, ":[0-9]*$", "")
+    parts = F.substring_index(name, ".", -2)
+    deeper = parts.rlike(r"\.[a-z]{2}$") & F.substring_index(parts, ".", 1).isin(*second_levels)
+    return F.when(name.rlike(ADDRESS), name).when(deeper, F.substring_index(name, ".", -3)).otherwise(parts)
 
 
 def _shrunk(groups: DataFrame, parents: DataFrame | None = None) -> DataFrame:
@@ -85,7 +89,7 @@ def reputations(pages: DataFrame) -> DataFrame:
     hosts = pages.groupBy("host").agg(F.count("failed").alias("n"), F.coalesce(F.sum(F.col("failed").cast("long")), F.lit(0)).alias("bad"))
     hosts = keep(hosts.withColumn("domain", registered_domain(F.col("host"))), "hosts")
     domains = hosts.groupBy("domain").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-    domains = domains.withColumn("suffix", F.when(F.instr("domain", ".") > 0, F.expr("substr(domain, instr(domain, '.') + 1)")).otherwise(F.col("domain")))
+    domains = domains.withColumn("suffix", F.when(F.col("domain").rlike(ADDRESS), "").when(F.instr("domain", ".") > 0, F.expr("substr(domain, instr(domain, '.') + 1)")).otherwise(F.col("domain")))
     suffixes = _shrunk(domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")))
     domains = _shrunk(domains, suffixes)
     hosts = _shrunk(hosts, domains)
