@@ -26,6 +26,8 @@ from lagscope.llm.tables import keep
 RANGES = 4096
 #: How often the rest of a budget is offered to documents that still fit.
 FILLS = 3
+#: Up to so many sources, tables with one row per source are sent to the documents; beyond, both are shuffled.
+SENT_SOURCES = 50_000
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -58,7 +60,12 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     return rows.select("source", "source_size", "number", target.alias("target"))
 
 
-def _fill(rows: DataFrame, budgets: DataFrame) -> DataFrame:
+def _per_source(table: DataFrame, sources: int) -> DataFrame:
+    """``table``, of one row per source, for a join with documents: a source with most of them should not meet in one task."""
+    return F.broadcast(table) if sources <= SENT_SOURCES else table
+
+
+def _fill(rows: DataFrame, budgets: DataFrame, sources: int) -> DataFrame:
     """Per source: ``cut``, such that the keys above it fit the budget ``left``, and the ``used`` words.
 
     ``rows`` (number, size, key) are the documents on offer."""
@@ -69,7 +76,7 @@ def _fill(rows: DataFrame, budgets: DataFrame) -> DataFrame:
     over = totals.where("upto > left").groupBy("number").agg(F.min("range").alias("range"), F.min_by(F.col("upto") - F.col("words"), "range").alias("before"))
     # Equal keys are copies of one row; the default frame takes all of them or none.
     taken = F.col("before") + F.sum("size").over(Window.partitionBy("number").orderBy(F.desc("key")))
-    last = rows.join(over, ["number", "range"]).withColumn("taken", taken).join(budgets, "number").where("taken <= left")
+    last = rows.join(_per_source(over, sources), ["number", "range"]).withColumn("taken", taken).join(budgets, "number").where("taken <= left")
     last = last.groupBy("number").agg(F.min("key").alias("last_key"), F.max("taken").alias("last_taken"))
     whole = totals.groupBy("number").agg(F.max("upto").alias("all"))
     return (
@@ -97,21 +104,23 @@ def _plan(rows: DataFrame, weights: Sequence[float], share: float, most: float)
     """Per source its size, target, complete epochs and the rules for one more copy, from rows (source, size, key)."""
     sources = keep(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most), "sources")
     sources = sources.withColumn("epochs", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(1))
-    numbers = sources.select(F.col("source").alias("named"), "number")
+    count = sources.count()
+    numbers = _per_source(sources.select(F.col("source").alias("named"), "number"), count)
     rows = rows.where("size > 0").join(numbers, F.col("source").eqNullSafe(F.col("named"))).select("number", "size", "key")
 
     # Each fill adds a rule: documents of at most ``left`` words with a key in [cut, below) are taken.
     left = sources.select("number", (F.col("target") - F.col("epochs") * F.col("source_size")).alias("left"))
     rules, below = None, sources.select("number", F.lit(2.0).alias("below"))
     for _ in range(FILLS):
-        offered = rows.join(left.join(below, "number"), "number").where("size <= left and key < below").select("number", "size", "key")
-        found = left.join(below, "number").join(_fill(offered, left), "number", "left")
+        offered = rows.join(_per_source(left.join(below, "number"), count), "number").where("size <= left and key < below").select("number", "size", "key")
+        found = left.join(below, "number").join(_fill(offered, left, count), "number", "left")
         found = keep(found.select("number", "left", "below", F.coalesce("cut", "below").alias("cut"), F.coalesce("used", F.lit(0)).alias("used")), "fills")
         rules = found if rules is None else rules.union(found)
         left = found.select("number", (F.col("left") - F.col("used")).alias("left"))
         below = found.select("number", F.col("cut").alias("below"))
     rules = rules.groupBy("number").agg(F.collect_list(F.struct("left", "below", "cut")).alias("rules"))
-    return keep(sources.join(rules, "number", "left").select(F.col("source").alias("named"), "source_size", "target", "epochs", "rules"), "mix")
+    plan = keep(sources.join(rules, "number", "left").select(F.col("source").alias("named"), "source_size", "target", "epochs", "rules"), "mix")
+    return _per_source(plan, count)
 
 
 def _copies(keyed: DataFrame, plan: DataFrame) -> DataFrame:
