@@ -25,6 +25,42 @@ def test_neighbours_match_brute_force(spark):
     assert hits >= 57
 
 
+def test_huge_vectors_have_neighbours(spark):
+    """Components whose squares overflow, among ordinary ones, and a distance that no double holds."""
+    rows = [(k, [1e160 * (1 + k), 0.0]) for k in range(5)] + [(k, [float(k), 1.0]) for k in range(5, 10)] + [(10, [1.7e308, 0.0]), (11, [-1.7e308, 0.0])]
+    found = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id").isin(0, 5, 10), 3)
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in found.collect()}
+    assert [got[5, k] for k in (1, 2, 3)] == [(6, 1.0), (7, 2.0), (8, 3.0)]
+    assert [got[0, k][0] for k in (1, 2, 3)] == [1, 5, 6] and got[0, 1][1] == pytest.approx(1e160)
+    assert [got[10, k][0] for k in (1, 2, 3)] == [0, 1, 2]
+
+
+def test_registered_domains(spark):
+    hosts = {
+        "a.b.example.com": "example.com", "a.example.com.tr": "example.com.tr", "x.shop.co.uk:8080": "shop.co.uk", "co.uk": "co.uk",
+        "t.co": "t.co", "1.2.3.4": "1.2.3.4", "1.2.3.4:80": "1.2.3.4", "[::1]": "[::1]", "localhost": "localhost", "": "",
+    }
+    rows = spark.createDataFrame([(h,) for h in hosts], "host string")
+    assert {r.host: r.domain for r in rows.select("host", url_reputation.registered_domain(F.col("host")).alias("domain")).collect()} == hosts
+
+
+def test_reputations_foretell_unseen_pages_better_than_raw_shares(spark):
+    """Hosts of a domain are alike; a host's few pages say less than its domain's many."""
+    rng = np.random.default_rng(5)
+    seen, unseen = [], {}
+    for domain in range(40):
+        usual = rng.beta(1, 4)
+        for host in range(12):
+            rate, name = rng.beta(20 * usual + 0.01, 20 * (1 - usual) + 0.01), f"h{host}.d{domain}.com"
+            seen += [(name, bool(failed)) for failed in rng.random(rng.integers(1, 12)) < rate]
+            unseen[name] = rate
+    found = url_reputation.reputations(spark.createDataFrame([*seen, ("new.d0.com", None)], "host string, failed boolean")).collect()
+    judged = [r for r in found if r.n]
+    assert len(judged) == len(unseen) and len(found) == len(unseen) + 1
+    error = [sum((guess(r) - unseen[r.host]) ** 2 for r in judged) for guess in (lambda r: r.share, lambda r: r.bad / r.n)]
+    assert error[0] < error[1] / 2
+
+
 def test_longest_rule_wins_and_bad_hosts_are_blocked(spark):
     rules = [("com/", "allow"), ("bad.com/en/", "block"), ("www.bad.com/en/", "allow")]
     urls = ["http://x.bad.com/en/1?a", "https://WWW.bad.com/en/2#b", "http://notbad.com/en/", "//no", None, "http://spam.net/1"]
