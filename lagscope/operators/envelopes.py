@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lagscope.functions.columns import MICROS_PER_MINUTE, exact_percentiles, floor_time, latency_ms
+from lagscope.operators.skew import spread
 
 DEFAULT_CHUNK = 1 << 16
 
@@ -44,7 +45,7 @@ def prior_max(
     )
     ordered = Window.partitionBy(*keys).orderBy("offset")
     inside = ordered.rangeBetween(Window.unboundedPreceding, -1)
-    scanned = rows.join(carry, keys, "left").withColumn(
+    scanned = spread(rows, keys).join(carry, keys, "left").withColumn(
         "prior_max", F.greatest(F.col("_carry"), F.max(of).over(inside))
     )
     if with_repeats:

@@ -19,6 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Most tasks that ``spread`` asks for beyond the session's own number.
+MAX_TASKS = 10_000
+
 
 @dataclass(frozen=True)
 class SkewPolicy:
@@ -70,6 +73,17 @@ def _estimated_bytes(df: DataFrame) -> float:
         return float("inf")
 
 
+def spread(df: DataFrame, keys: list[str], split_bytes: int = 4 << 20) -> DataFrame:
+    """``df`` dealt by ``keys`` over a number of tasks that grows with its input
+    files, one for each ``split_bytes`` of them and at least the session's
+    number.  Topics pack their places and times so tightly that tasks of the
+    usual file size would have to sort tens of millions of rows."""
+    size = _estimated_bytes(df)
+    wanted = math.ceil(size / split_bytes) if math.isfinite(size) else 0
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return df.repartition(min(max(parts, wanted), max(parts, MAX_TASKS)), *keys)
+
+
 def find_hot_keys(df: DataFrame, key: str, policy: SkewPolicy) -> dict[bytes, int]:
     """Keys of ``df`` worth splitting, mapped to their number of salts.
 

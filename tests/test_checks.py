@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from lagscope.functions.payload import payload_fields
-from lagscope.operators import delivery, envelopes, runs, sketches, workload
+from lagscope.operators import delivery, envelopes, runs, sketches, skew, workload
 from tests.rows import edge_sides, topic_rows
 
 
@@ -19,6 +19,14 @@ def test_late_rows_across_chunks(spark):
     assert [r.lateness_ms for r in envelopes.late_rows(ms, ["topic", "partition"], chunk=4).collect()] == [4000]
 
 
+def test_ordered_scans_use_more_tasks_for_larger_input(spark, sf001):
+    rows = spark.read.parquet(f"{sf001}/source_topic.parquet")
+    few, many = (skew.spread(rows, ["topic", "offset"], size) for size in (1 << 40, 1 << 12))
+    assert few.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) < many.rdd.getNumPartitions()
+    for scan in (envelopes.late_rows,):
+        assert "REPARTITION_BY_NUM" in scan(rows, ["topic", "partition"])._jdf.queryExecution().executedPlan().toString()
+
+
 def test_offset_gaps_across_chunks(spark):
     offsets = [0, 1, 2, 5, 5, 6, 15, 16, 40]
     df = topic_rows(spark, [("k", "1", "t", 0, o, 0) for o in offsets] + [("k", "1", "t", 1, 3, 0)])
