@@ -25,6 +25,7 @@ def test_ordered_scans_use_more_tasks_for_larger_input(spark, sf001):
     assert few.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) < many.rdd.getNumPartitions()
     for scan in (envelopes.late_rows,):
         assert "REPARTITION_BY_NUM" in scan(rows, ["topic", "partition"])._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in envelopes.envelope_validation(rows, ["topic"])._jdf.queryExecution().executedPlan().toString()
 
 
 def test_offset_gaps_across_chunks(spark):
