@@ -65,8 +65,8 @@ def late_rows(rows: DataFrame, part_cols: list[str], chunk: int = DEFAULT_CHUNK)
 def offset_gaps(rows: DataFrame, part_cols: list[str], chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Maximal ranges of offsets missing between consecutive present offsets
     of each partition: gap_start, gap_end, missing."""
-    present = rows.select(*part_cols, "offset").distinct().withColumn("_chunk", _chunk("offset", chunk))
     keys = part_cols + ["_chunk"]
+    present = spread(rows.select(*part_cols, "offset", _chunk("offset", chunk).alias("_chunk")), keys).distinct()
     next_chunk = (
         present.groupBy(*keys)
         .agg(F.min("offset").alias("_first"))

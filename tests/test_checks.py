@@ -23,7 +23,7 @@ def test_ordered_scans_use_more_tasks_for_larger_input(spark, sf001):
     rows = spark.read.parquet(f"{sf001}/source_topic.parquet")
     few, many = (skew.spread(rows, ["topic", "offset"], size) for size in (1 << 40, 1 << 12))
     assert few.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) < many.rdd.getNumPartitions()
-    for scan in (envelopes.late_rows,):
+    for scan in (envelopes.late_rows, envelopes.offset_gaps):
         assert "REPARTITION_BY_NUM" in scan(rows, ["topic", "partition"])._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in envelopes.envelope_validation(rows, ["topic"])._jdf.queryExecution().executedPlan().toString()
 
