@@ -11,6 +11,9 @@ from lagscope.operators import delivery as D
 from lagscope.operators.sketches import heavy_hitters
 from lagscope.plans.tables import sink_topic, source_topic
 
+#: Hashes by which keys are counted before any is counted on its own; they affect speed, not the result.
+KEY_SLOTS = 1 << 16
+
 
 def _ledger(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
     return D.key_ledger(source_topic(spark, tables_dir), sink_topic(spark, tables_dir), **kw)
@@ -66,9 +69,13 @@ def hot_keys(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> D
     count in the total but are not reported)."""
     rows = _sides(spark, tables_dir, ["topic", "key"])
     totals = rows.groupBy("side", "topic").agg(F.count(F.lit(1)).alias("_total"))
-    per_key = rows.where(F.col("key").isNotNull()).groupBy("side", "topic", "key").agg(F.count(F.lit(1)).alias("rows"))
+    # A hot key makes its hash hot as well, so only keys with such a hash are counted one by one.
+    keyed = rows.where(F.col("key").isNotNull()).withColumn("_slot", F.pmod(F.xxhash64("key"), F.lit(KEY_SLOTS)))
+    slots = keyed.groupBy("side", "topic", "_slot").agg(F.count(F.lit(1)).alias("_rows")).join(totals, ["side", "topic"])
+    hot = slots.where(F.col("_rows") >= F.lit(min_share) * F.col("_total")).select("side", "topic", "_slot", "_total")
+    per_key = keyed.join(F.broadcast(hot), ["side", "topic", "_slot"]).groupBy("side", "topic", "key", "_total").agg(F.count(F.lit(1)).alias("rows"))
     return (
-        per_key.join(totals, ["side", "topic"])
+        per_key
         .where(F.col("rows") >= F.lit(min_share) * F.col("_total"))
         .select("side", "topic", key_text("key").alias("key"), "rows", (F.col("rows") / F.col("_total")).alias("share"))
     )

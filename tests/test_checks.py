@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from lagscope.functions.payload import payload_fields
 from lagscope.operators import delivery, envelopes, runs, sketches, skew, workload
+from lagscope.plans.delivery import hot_keys
 from tests.rows import edge_sides, topic_rows
 
 
@@ -28,6 +29,16 @@ def test_ordered_scans_use_more_tasks_for_larger_input(spark, sf001):
     assert "REPARTITION_BY_NUM" in envelopes.envelope_validation(rows, ["topic"])._jdf.queryExecution().executedPlan().toString()
 
 
+def test_hot_keys_share_a_topic_with_many_rare_ones(spark, tmp_path):
+    keys = ["hot"] * 20 + ["warm"] * 10 + [f"rare-{i}" for i in range(968)] + [None] * 2
+    topic_rows(spark, [(k, "1", "t", 0, i, 0) for i, k in enumerate(keys)]).write.parquet(f"{tmp_path}/source_topic.parquet")
+    topic_rows(spark, [("only", "1", "u", 0, 0, 0)]).write.parquet(f"{tmp_path}/sink_topic.parquet")
+    found = hot_keys(spark, str(tmp_path))
+    assert sorted((r.side, r.key, r.rows, r.share) for r in found.collect()) == [("sink", "only", 1, 1.0), ("source", "hot", 20, 0.02), ("source", "warm", 10, 0.01)]
+    # Rare keys are left out before keys are counted one by one.
+    assert "_slot" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_offset_gaps_across_chunks(spark):
     offsets = [0, 1, 2, 5, 5, 6, 15, 16, 40]
     df = topic_rows(spark, [("k", "1", "t", 0, o, 0) for o in offsets] + [("k", "1", "t", 1, 3, 0)])
