@@ -4,6 +4,7 @@ idempotent sinks."""
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from lagscope.operators.matching import match_pairs
@@ -359,3 +360,12 @@ def test_first_arrivals_guard_batches_sharing_a_timestamp(spark):
     emit(second, 1)  # a replay of batch 1 rewrites its folder
     got = sorted(r.key for r in firsts.read_emitted(spark, f"{base}/out", firsts.FIRST_ARRIVAL_SCHEMA).collect())
     assert got == ["j", "k"]
+
+
+@pytest.mark.parametrize("job", ["windowed_latency_stream"])
+def test_matches_keep_their_state_on_disk(spark, sf0001, job):
+    base = tempfile.mkdtemp(prefix="lagscope-tests-")
+    getattr(streams, job)(spark, sf0001, work_dir=base)
+    with open(f"{base}/checkpoint/offsets/0") as first_batch:
+        assert "RocksDBStateStoreProvider" in first_batch.read()
+
