@@ -362,7 +362,7 @@ def test_first_arrivals_guard_batches_sharing_a_timestamp(spark):
     assert got == ["j", "k"]
 
 
-@pytest.mark.parametrize("job", ["windowed_latency_stream", "bounded_match_stream", "job_monitor"])
+@pytest.mark.parametrize("job", ["windowed_latency_stream", "bounded_match_stream", "job_monitor", "match_latency_stream"])
 def test_matches_keep_their_state_on_disk(spark, sf0001, job):
     base = tempfile.mkdtemp(prefix="lagscope-tests-")
     getattr(streams, job)(spark, sf0001, work_dir=base)
