@@ -369,3 +369,7 @@ def test_matches_keep_their_state_on_disk(spark, sf0001, job):
     with open(f"{base}/checkpoint/offsets/0") as first_batch:
         assert "RocksDBStateStoreProvider" in first_batch.read()
 
+
+def test_waiting_messages_are_read_from_the_state_once(spark, sf0001):
+    assert streams.job_inspect_monitor(spark, sf0001).inputFiles()  # the state itself has no such files
+
