@@ -373,3 +373,14 @@ def test_matches_keep_their_state_on_disk(spark, sf0001, job):
 def test_waiting_messages_are_read_from_the_state_once(spark, sf0001):
     assert streams.job_inspect_monitor(spark, sf0001).inputFiles()  # the state itself has no such files
 
+
+def test_sessions_are_merged_in_small_pieces(spark, sf0001, monkeypatch):
+    pieces = []
+
+    def run(writer):
+        pieces.append(int(spark.conf.get("spark.sql.files.maxPartitionBytes")))
+        return run_available(writer)
+
+    monkeypatch.setattr(streams, "run_available", run)
+    streams.producer_sessions(spark, sf0001)
+    assert pieces == [8 << 20]
