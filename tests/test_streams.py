@@ -1,6 +1,8 @@
 """Streaming jobs: stream equals batch, late data across restarts, state and
 idempotent sinks."""
 
+import os
+import random
 import tempfile
 import time
 
@@ -12,7 +14,7 @@ from lagscope.operators.workload import workload_rows
 from lagscope.plans import streams
 from lagscope.sources import store
 from lagscope.sources.topics import TOPIC_SCHEMA, file_topic_files, read_topic, read_topic_stream
-from lagscope.streaming import firsts, live, monitor, relay, upsert
+from lagscope.streaming import firsts, live, losses, monitor, relay, upsert
 from lagscope.streaming.generate import producer_writer, publish_runs
 from lagscope.streaming.runner import run_available
 from tests.rows import topic_rows
@@ -384,3 +386,40 @@ def test_sessions_are_merged_in_small_pieces(spark, sf0001, monkeypatch):
     monkeypatch.setattr(streams, "run_available", run)
     streams.producer_sessions(spark, sf0001)
     assert pieces == [8 << 20]
+
+
+def test_loss_alarm_keeps_no_join_state(spark, sf0001):
+    """A long history is judged as tables; what waits is what one deadline before the watermark left open."""
+    base = tempfile.mkdtemp(prefix="lagscope-tests-")
+    assert streams.undelivered_stream(spark, sf0001, work_dir=base).count() > 0
+    assert "state" not in {name for _, names, _ in os.walk(base) for name in names}
+    waiting = sum(side.count() for side in losses.read_waiting(spark, f"{base}/alarm"))
+    assert 0 < waiting < 0.1 * read_topic(spark, f"{sf0001}/source_topic.parquet").count()
+
+
+def test_loss_alarm_reports_each_loss_once_across_restarts(spark):
+    feed, path = Feed(spark), tempfile.mkdtemp(prefix="lagscope-out-")
+    steps = [
+        ([("a", "1", "in", 0, 0, T0), ("b", "1", "in", 0, 1, T0 + 90 * SEC), ("c", "1", "in", 0, 2, T0 + 100 * SEC), (None, "1", "in", 0, 3, T0)],
+         [("x", "1", "out", 0, 0, T0 + 101 * SEC)], ["a"]),
+        # b is answered on its deadline, c a microsecond after it; d would have been due before the restart.
+        ([("z", "1", "in", 0, 4, T0 + 300 * SEC), ("d", "1", "in", 0, 5, T0)],
+         [("b", "1", "out", 0, 1, T0 + 150 * SEC), ("c", "1", "out", 0, 2, T0 + 160 * SEC + 1), ("y", "1", "out", 0, 3, T0 + 300 * SEC)], ["a", "c"]),
+        ([("y", "1", "in", 0, 6, T0 + 295 * SEC), ("e", "1", "in", 0, 7, T0 + 900 * SEC)], [("e", "1", "out", 0, 4, T0 + 900 * SEC)], ["a", "c", "z"]),
+    ]
+    for source, sink, expected in steps:
+        feed.add(source, sink)
+        run_available(losses.losses_writer(*feed.streams(), f"{path}/checkpoint", path))
+        assert sorted(r.key for r in losses.read_losses(spark, path).collect()) == expected
+
+
+@pytest.mark.parametrize("seconds", [0, 1, 60])
+def test_undelivered_messages_are_those_of_brute_force(spark, seconds):
+    rng = random.Random(seconds)
+    # Times before and after 1970, many of them a whole number of bounds apart.
+    times = [rng.choice([0, 0, 1, -1]) + rng.randrange(-6, 6) * max(seconds, 1) * SEC // 2 for _ in range(200)]
+    source = [(rng.choice("abcdefgh"), "1", "in", 0, i, at) for i, at in enumerate(times[:120])]
+    sink = [(rng.choice("abcdefgh"), "1", "out", 0, i, at) for i, at in enumerate(times[120:])]
+    lost = {row[4] for row in source if not any(row[0] == other[0] and 0 <= other[5] - row[5] <= seconds * SEC for other in sink)}
+    found = live.undelivered_batch(topic_rows(spark, source), topic_rows(spark, sink), seconds)
+    assert {r.offset for r in found.collect()} == lost and 0 < len(lost) < len(source)
